@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import glob
-import math
 import os
 
 import duckdb
@@ -23,8 +22,9 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    if not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") or isinstance(v, str):
+        if not isinstance(v, str) and pd.isna(v):
+            return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, pd.Timestamp):
