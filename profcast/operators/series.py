@@ -20,18 +20,23 @@ SERIES = ["dataset_id", "series_code"]
 MIN_POINTS = 10
 
 
-def points(obs: DataFrame) -> DataFrame:
-    """Dated sales points: ``dataset_id, series_code, obs_id, row_no, t, y``."""
+def points(obs: DataFrame, target: str = "sales", dated: bool = True) -> DataFrame:
+    """Points of every series: ``dataset_id, series_code, obs_id, row_no, t, y``.
+
+    A point has a finite ``target`` value and, when ``dated``, a parsed ``obs_date``;
+    without dates ``t`` is NULL and the file order (row_no) orders the points.
+    """
+    t = parsed_obs_date() if dated else F.lit(None).cast("timestamp")
     p = obs.select(
-        "dataset_id", "series_code", "obs_id", "row_no",
-        parsed_obs_date().alias("t"), finite(F.col("sales")).alias("y"),
+        "dataset_id", "series_code", "obs_id", "row_no", t.alias("t"), finite(F.col(target).cast("double")).alias("y"),
     )
-    return p.where(F.col("t").isNotNull() & F.col("y").isNotNull())
+    keep = F.col("y").isNotNull() & (F.col("t").isNotNull() if dated else F.lit(True))
+    return p.where(keep)
 
 
-def numbered_points(obs: DataFrame) -> DataFrame:
+def numbered_points(obs: DataFrame, target: str = "sales", dated: bool = True) -> DataFrame:
     """Points numbered ``pos`` 1..n by time (ties by row_no) with the series size ``n``."""
-    pos = positions(points(obs), SERIES, ["t", "row_no", "obs_id"], name="pos")
+    pos = positions(points(obs, target, dated), SERIES, ["t", "row_no", "obs_id"], name="pos")
     return pos.withColumnRenamed("_n", "n")
 
 
