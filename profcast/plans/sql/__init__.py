@@ -53,6 +53,9 @@ PIECES = {
     "catalog_page": ["catalog_page"],
     "history_append": ["history_append"],
     "upload_ingest": ["upload_ingest"],
+    "observation_stream_dedupe": ["observations_prelude", "observation_stream_dedupe"],
+    "activity_stream_workflow": ["activity_stream_workflow"],
+    "profile_store_refresh": ["observations_prelude", "profile_store_refresh"],
 }
 
 

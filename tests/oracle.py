@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -28,8 +29,12 @@ def _norm(v):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, pd.Timestamp):
-        v = v.tz_localize(None) if v.tzinfo else v
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return datetime.datetime.combine(v, datetime.time())
     return v
 
 
