@@ -358,3 +358,112 @@ def auto_preprocess(obs: DataFrame) -> DataFrame:
     return j.select(
         "obs_id", "dataset_id", *NUMERIC_COLUMNS, "category_code", *calendar_parts(ts, "obs_")
     )
+
+
+FILL_METHODS = ["none", "drop", "mean", "median", "mode", "ffill", "bfill"]
+OUTLIER_METHODS = ["none", "iqr", "zscore"]
+ENCODINGS = ["none", "label", "onehot"]
+SCALINGS = ["none", "standard", "minmax", "robust"]
+
+
+def working_frame(obs: DataFrame) -> DataFrame:
+    """All data columns with numeric columns as finite doubles (missing = NULL)."""
+    return obs.select(
+        "obs_id", "dataset_id", "row_no",
+        *[(finite(F.col(c).cast("double")) if c in NUMERIC_COLUMNS else F.col(c)).alias(c) for c in DATA_COLUMNS],
+    )
+
+
+def _with_params(frame: DataFrame, params: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Replaces columns by expressions over per-dataset parameters (joined by dataset)."""
+    j = frame.join(params, "dataset_id", "left")
+    return j.withColumns(exprs).select(*frame.columns)
+
+
+def _quantile_params(frame: DataFrame, probs: dict[str, float]) -> DataFrame:
+    q = quantiles_from_counts(_counts(frame), KEYS, "x", probs)
+    return wide(q, [*probs, "n"])
+
+
+def preprocess(
+    obs: DataFrame,
+    fill: str = "median",
+    outliers: str = "iqr",
+    encoding: str = "label",
+    scaling: str = "standard",
+    date_features: bool = True,
+    max_onehot_values: int = 10_000,
+) -> DataFrame:
+    """Configurable cleaning in the fixed order fill → outliers → encoding → scaling →
+    date features.  Every step takes its parameters from the output of the step before.
+
+    One-hot encoding turns the category values into a map ``category_<value>`` →
+    indicator (map keys keep case, which column names cannot), so it needs the distinct
+    values of the data at hand; it is meant for one dataset and refuses more than
+    ``max_onehot_values`` values.
+    """
+    for value, allowed in ((fill, FILL_METHODS), (outliers, OUTLIER_METHODS), (encoding, ENCODINGS), (scaling, SCALINGS)):
+        if value not in allowed:
+            raise ValueError("{} is not one of {}".format(value, allowed))
+    w = working_frame(obs)
+    if fill == "drop":
+        w = w.where(~F.greatest(*[F.col(c).isNull() for c in DATA_COLUMNS]))
+    elif fill == "mean":
+        means = w.groupBy("dataset_id").agg(*[F.avg(c).alias(c + "__mean") for c in NUMERIC_COLUMNS])
+        w = _with_params(w, means, {c: F.coalesce(F.col(c), _p(c, "mean")) for c in NUMERIC_COLUMNS})
+    elif fill == "median":
+        med = _quantile_params(w, MEDIAN)
+        w = _with_params(w, med, {c: F.coalesce(F.col(c), _p(c, "median")) for c in NUMERIC_COLUMNS})
+    elif fill == "mode":
+        modes = column_modes(w)
+        w = _with_params(w, modes, {c: F.coalesce(F.col(c), F.col(c + "__mode")) for c in DATA_COLUMNS})
+    elif fill in ("ffill", "bfill"):
+        direction = "forward" if fill == "ffill" else "backward"
+        w = ordered_fill(w, ["dataset_id"], ["row_no", "obs_id"], DATA_COLUMNS, direction).select(*w.columns)
+    if outliers == "iqr":
+        q = _quantile_params(w, FENCES)
+        exprs = {}
+        for c in NUMERIC_COLUMNS:
+            iqr = _p(c, "q3") - _p(c, "q1")
+            lo, hi = _p(c, "q1") - 1.5 * iqr, _p(c, "q3") + 1.5 * iqr
+            exprs[c] = F.when(_p(c, "n") >= 4, F.least(F.greatest(F.col(c), lo), hi)).otherwise(F.col(c))
+        w = _with_params(w, q, exprs)
+    elif outliers == "zscore":
+        z = wide(zscore_params(w), ["mean", "sd", "detected"])
+        exprs = {
+            c: F.when(F.coalesce(_p(c, "detected"), F.lit(0)) > 0,
+                      F.least(F.greatest(F.col(c), _p(c, "mean") - 3 * _p(c, "sd")), _p(c, "mean") + 3 * _p(c, "sd")))
+            .otherwise(F.col(c))
+            for c in NUMERIC_COLUMNS
+        }
+        w = _with_params(w, z, exprs)
+    if encoding == "label":
+        codes = category_codes(w)
+        w = w.withColumn("_cat", F.coalesce(F.col("category"), F.lit("nan"))).join(codes, ["dataset_id", "_cat"], "left")
+        w = w.drop("_cat", "category")
+    elif encoding == "onehot":
+        values = [r[0] for r in onehot_values(w).select("value").distinct().orderBy("value").limit(max_onehot_values + 1).collect()]
+        if len(values) > max_onehot_values:
+            raise ValueError("more than {} category values for one-hot encoding".format(max_onehot_values))
+        names = F.array(*[F.lit("category_" + v) for v in values]).cast("array<string>")
+        flags = F.array(*[F.coalesce(F.col("category") == v, F.lit(False)) for v in values]).cast("array<boolean>")
+        w = w.select(*[c for c in w.columns if c != "category"], F.map_from_arrays(names, flags).alias("category_onehot"))
+    if scaling == "standard":
+        s = w.groupBy("dataset_id").agg(
+            *[F.avg(c).alias(c + "__mean") for c in NUMERIC_COLUMNS],
+            *[F.stddev_samp(c).alias(c + "__sd") for c in NUMERIC_COLUMNS],
+        )
+        w = _with_params(w, s, {c: F.when(_p(c, "sd") > 0, (F.col(c) - _p(c, "mean")) / _p(c, "sd")).otherwise(F.col(c))
+                                for c in NUMERIC_COLUMNS})
+    elif scaling == "minmax":
+        s = w.groupBy("dataset_id").agg(*[F.min(c).alias(c + "__min") for c in NUMERIC_COLUMNS],
+                                        *[F.max(c).alias(c + "__max") for c in NUMERIC_COLUMNS])
+        w = _with_params(w, s, {c: F.when(_p(c, "min") < _p(c, "max"), (F.col(c) - _p(c, "min")) / (_p(c, "max") - _p(c, "min")))
+                                .otherwise(F.col(c)) for c in NUMERIC_COLUMNS})
+    elif scaling == "robust":
+        q = _quantile_params(w, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+        w = _with_params(w, q, {c: F.when(_p(c, "q3") - _p(c, "q1") > 0, (F.col(c) - _p(c, "median")) / (_p(c, "q3") - _p(c, "q1")))
+                                .otherwise(F.col(c)) for c in NUMERIC_COLUMNS})
+    if date_features:
+        w = w.select("*", *calendar_parts(parsed_obs_date(), "obs_"))
+    return w

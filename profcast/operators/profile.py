@@ -542,3 +542,27 @@ def missing_heatmap(obs: DataFrame, max_rows: int = 2000) -> DataFrame:
     pos = pos.where(chosen)
     arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("f_" + c).alias("is_missing")) for c in DATA_COLUMNS])
     return pos.select("dataset_id", "row_no", F.inline(arr))
+
+
+def approx_profile(obs: DataFrame, rank_error: float = 0.001, distinct_rsd: float = 0.02) -> DataFrame:
+    """Approximate quartiles and distinct counts for very large datasets.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per column and returns stored
+    values whose rank is within ``rank_error·n`` of the exact rank;
+    ``approx_count_distinct`` is a HyperLogLog++ sketch with relative standard deviation
+    ``distinct_rsd``.  Both merge map-side, so a huge dataset costs bounded memory.
+    Count, min and max are exact.
+    """
+    accuracy = int(round(1.0 / rank_error))
+    g = numeric_values(obs).groupBy(*KEYS).agg(
+        F.count("x").alias("count"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+        F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+        F.approx_count_distinct("x", distinct_rsd).alias("distinct"),
+    )
+    return g.select(
+        *KEYS, "count", "min", "max",
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+        F.col("distinct").cast("long").alias("distinct"),
+    )

@@ -440,3 +440,57 @@ def compare_insights(model_runs: DataFrame, points: DataFrame) -> DataFrame:
     return j.select("job_id", F.posexplode(lines).alias("_i", "insight")).select(
         "job_id", (F.col("_i") + 1).cast("int").alias("seq"), "insight"
     )
+
+
+def csv_field(c: Column) -> Column:
+    """A value as one CSV field: quoted (with doubled quotes) when it holds a comma,
+    a quote or a line break; empty for NULL."""
+    t = F.coalesce(c.cast("string"), F.lit(""))
+    return F.when(t.rlike('[",\r\n]'), F.concat(F.lit('"'), F.regexp_replace(t, '"', '""'), F.lit('"'))).otherwise(t)
+
+
+RANKING_HEADER = "Job,Rank,Model Name,Category,Status,MAE,RMSE,MAPE,R2 Score,Training Time"
+PERIODS_HEADER = "Job,Period,Forecast"
+
+
+def report_csv_lines(model_runs: DataFrame, points: DataFrame) -> DataFrame:
+    """CSV lines of each dataset's report export: the model ranking of its jobs when any
+    run was ranked, otherwise the best models' forecast periods.
+
+    Columns: ``dataset_id, kind, line_no, line``; line 0 is the header.  Ranked runs
+    come first by rank, then the unranked ones.
+    """
+    jobs = model_runs.select("job_id", "dataset_id").distinct()
+    export = comparison_export(model_runs, points).join(jobs, "job_id")
+    ranked_ds = model_comparison(model_runs, points).where(F.col("rank").isNotNull()).join(jobs, "job_id").select(
+        "dataset_id").distinct()
+    ranking = export.join(ranked_ds, "dataset_id", "left_semi")
+    order_r = F.struct("job_id", F.col("rank_label") == "-", F.regexp_replace("rank_label", "#", "").try_cast("int"), "run_id")
+    rank_lines = ranking.select(
+        "dataset_id", order_r.alias("_o"),
+        F.concat_ws(",", *[csv_field(F.col(c)) for c in (
+            "job_id", "rank_label", "model_name", "category", "status", "mae", "rmse", "mape", "r2_score", "training_time")]
+        ).alias("line"),
+    )
+    periods = forecast_periods(model_runs, points).join(jobs, "job_id").join(ranked_ds, "dataset_id", "left_anti")
+    period_lines = periods.select(
+        "dataset_id", F.struct("job_id", F.lit(False), "step", F.lit(0).cast("long")).alias("_o"),
+        F.concat_ws(",", csv_field(F.col("job_id")), csv_field(F.col("period")), csv_field(F.col("value"))).alias("line"),
+    )
+    body = rank_lines.withColumn("kind", F.lit("ranking")).unionByName(
+        period_lines.withColumn("kind", F.lit("forecast")), allowMissingColumns=True
+    )
+    w = Window.partitionBy("dataset_id").orderBy("_o")
+    body = body.withColumn("line_no", F.row_number().over(w).cast("long"))
+    headers = body.select("dataset_id", "kind").distinct().select(
+        "dataset_id", "kind", F.lit(0).cast("long").alias("line_no"),
+        F.when(F.col("kind") == "ranking", F.lit(RANKING_HEADER)).otherwise(F.lit(PERIODS_HEADER)).alias("line"),
+    )
+    return headers.unionByName(body.select("dataset_id", "kind", "line_no", "line"))
+
+
+def write_report_csv(lines: DataFrame, folder: str) -> None:
+    """Writes one CSV file per dataset (``dataset_id=<id>/part-*.txt``), lines in order."""
+    lines.repartition("dataset_id").sortWithinPartitions("dataset_id", "line_no").select("dataset_id", "line").write.mode(
+        "overwrite"
+    ).partitionBy("dataset_id").text(folder)

@@ -77,3 +77,12 @@ def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best forecast as numbered periods per job."""
     return scoring.forecast_periods(*_inputs(spark, tables_dir))
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV lines of every dataset's report export (ranking, else forecast periods),
+    limited to datasets with a stored report."""
+    runs, points = _inputs(spark, tables_dir)
+    lines = scoring.report_csv_lines(runs, points)
+    reported = read_table(spark, tables_dir, "run_reports").select("dataset_id").distinct()
+    return lines.join(reported, "dataset_id", "left_semi")

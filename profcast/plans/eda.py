@@ -138,3 +138,8 @@ def manual_eda(
     """
     obs = _obs(spark, tables_dir)
     return insights.manual_eda(obs, dataset_id, statistics, analyses, charts)
+
+
+def approx_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based quartiles and distinct counts of every numeric column per dataset."""
+    return profile.approx_profile(_obs(spark, tables_dir, ["dataset_id", *NUMERIC_COLUMNS]))

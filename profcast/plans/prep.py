@@ -77,3 +77,26 @@ def scale_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 def auto_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median fill, IQR clip, category codes, standard scaling and date parts."""
     return prep.auto_preprocess(_obs(spark, tables_dir, ["dataset_id", "row_no", "obs_date", "category", *NUMERIC_COLUMNS]))
+
+
+def manual_preprocess(
+    spark: SparkSession,
+    tables_dir: str,
+    dataset_id: int | None = None,
+    fill: str = "mean",
+    outliers: str = "zscore",
+    encoding: str = "onehot",
+    scaling: str = "minmax",
+    date_features: bool = True,
+) -> DataFrame:
+    """One dataset cleaned with the chosen fill, outlier, encoding, scaling and date
+    options, in that fixed order.  Without a ``dataset_id`` the busiest dataset is used."""
+    from pyspark.sql import functions as F
+
+    obs = _obs(spark, tables_dir, ALL)
+    if dataset_id is None:
+        top = obs.groupBy("dataset_id").count().orderBy(F.col("count").desc(), "dataset_id").limit(1)
+        obs = obs.join(top.select("dataset_id"), "dataset_id", "left_semi")
+    else:
+        obs = obs.where(F.col("dataset_id") == dataset_id)
+    return prep.preprocess(obs, fill, outliers, encoding, scaling, date_features)
