@@ -82,3 +82,12 @@ def cleaned(name: str) -> Column:
 def numeric_value(name: str) -> Column:
     """A numeric column as a finite double (NULL when missing)."""
     return finite(F.col(name).cast("double"))
+
+
+def clip(x: Column, lower: Column, upper: Column) -> Column:
+    """``x`` limited to ``[lower, upper]``; NULL stays NULL.
+
+    Spark's ``greatest``/``least`` skip NULL arguments, so a plain
+    ``least(greatest(x, lower), upper)`` would turn a missing value into the lower bound.
+    """
+    return F.when(x.isNotNull(), F.least(F.greatest(x, lower), upper))

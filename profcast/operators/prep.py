@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from profcast.functions.columns import (
     COLUMN_TYPES,
+    clip,
     DATA_COLUMNS,
     NUMERIC_COLUMNS,
     finite,
@@ -218,8 +219,8 @@ def cap_zscore(obs: DataFrame, limit: float = 3.0) -> DataFrame:
     for c in NUMERIC_COLUMNS:
         lo = _p(c, "mean") - limit * _p(c, "sd")
         hi = _p(c, "mean") + limit * _p(c, "sd")
-        clip = F.least(F.greatest(F.col(c), lo), hi)
-        cols.append(F.when(F.coalesce(_p(c, "detected"), F.lit(0)) > 0, clip).otherwise(F.col(c)).alias(c))
+        clipped = clip(F.col(c), lo, hi)
+        cols.append(F.when(F.coalesce(_p(c, "detected"), F.lit(0)) > 0, clipped).otherwise(F.col(c)).alias(c))
     return j.select("obs_id", "dataset_id", *cols)
 
 
@@ -317,7 +318,7 @@ def auto_parameters(obs: DataFrame) -> DataFrame:
         F.when(F.col("n") >= 4, F.col("q3") + 1.5 * iqr).alias("upper"),
     )
     clipped = filled.join(fences, KEYS).withColumn(
-        "xc", F.when(F.col("lower").isNotNull(), F.least(F.greatest("x", "lower"), "upper")).otherwise(F.col("x"))
+        "xc", F.when(F.col("lower").isNotNull(), clip(F.col("x"), F.col("lower"), F.col("upper"))).otherwise(F.col("x"))
     )
     mean = clipped.groupBy(*KEYS).agg(
         (F.sum(F.col("_c") * F.col("xc")) / F.sum("_c")).alias("mean"), F.sum("_c").alias("cn")
@@ -349,7 +350,7 @@ def auto_preprocess(obs: DataFrame) -> DataFrame:
     cols = []
     for c in NUMERIC_COLUMNS:
         x = F.coalesce(F.col(c), _p(c, "median"))
-        x = F.when(_p(c, "lower").isNotNull(), F.least(F.greatest(x, _p(c, "lower")), _p(c, "upper"))).otherwise(x)
+        x = F.when(_p(c, "lower").isNotNull(), clip(x, _p(c, "lower"), _p(c, "upper"))).otherwise(x)
         x = F.when(F.coalesce(_p(c, "scaled"), F.lit(False)), (x - _p(c, "mean")) / _p(c, "std")).otherwise(x)
         cols.append(x.alias(c))
     j = j.select("obs_id", "dataset_id", "obs_date", F.coalesce(F.col("category"), F.lit("nan")).alias("_cat"), *cols)
@@ -426,13 +427,13 @@ def preprocess(
         for c in NUMERIC_COLUMNS:
             iqr = _p(c, "q3") - _p(c, "q1")
             lo, hi = _p(c, "q1") - 1.5 * iqr, _p(c, "q3") + 1.5 * iqr
-            exprs[c] = F.when(_p(c, "n") >= 4, F.least(F.greatest(F.col(c), lo), hi)).otherwise(F.col(c))
+            exprs[c] = F.when(_p(c, "n") >= 4, clip(F.col(c), lo, hi)).otherwise(F.col(c))
         w = _with_params(w, q, exprs)
     elif outliers == "zscore":
         z = wide(zscore_params(w), ["mean", "sd", "detected"])
         exprs = {
             c: F.when(F.coalesce(_p(c, "detected"), F.lit(0)) > 0,
-                      F.least(F.greatest(F.col(c), _p(c, "mean") - 3 * _p(c, "sd")), _p(c, "mean") + 3 * _p(c, "sd")))
+                      clip(F.col(c), _p(c, "mean") - 3 * _p(c, "sd"), _p(c, "mean") + 3 * _p(c, "sd")))
             .otherwise(F.col(c))
             for c in NUMERIC_COLUMNS
         }

@@ -75,3 +75,9 @@ def detect_date_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast target per dataset: the numeric column with the largest variance."""
     return series.detect_target(_obs(spark, tables_dir, ["dataset_id", "sales", "price", "list_price", "quantity", "discount"]))
+
+
+def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series with its dated point count and, when it has fewer than 10 points,
+    a failed status with the reason, so short series are reported, not dropped."""
+    return series.series_status(_obs(spark, tables_dir))

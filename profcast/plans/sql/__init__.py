@@ -56,6 +56,13 @@ PIECES = {
     "observation_stream_dedupe": ["observations_prelude", "observation_stream_dedupe"],
     "activity_stream_workflow": ["activity_stream_workflow"],
     "profile_store_refresh": ["observations_prelude", "profile_store_refresh"],
+    "validation_run": ["observations_prelude", "validation_findings", "validation_run"],
+    "validation_issues": ["observations_prelude", "validation_findings", "validation_issues"],
+    "fill_mode": ["observations_prelude", "fill_mode"],
+    "fill_ffill": ["observations_prelude", "fill_ffill"],
+    "fill_bfill": ["observations_prelude", "fill_bfill"],
+    "cap_zscore": ["observations_prelude", "numeric_long", "cap_zscore"],
+    "scale_robust": ["observations_prelude", "numeric_long", "scale_robust"],
 }
 
 

@@ -35,3 +35,11 @@ def profile_store_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = jobs.new_run_folder(spark, "profile")
     jobs.run_profile_refresh(jobs.table_stream(spark, tables_dir, "observations"), run)
     return jobs.column_profile(spark, run)
+
+
+def observation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated deliveries of the observation stream: every delivery after the first."""
+    use_utc(spark)
+    run = jobs.new_run_folder(spark, "observations")
+    jobs.run_observation_ingest(jobs.table_stream(spark, tables_dir, "observations"), run)
+    return jobs.quarantined_deliveries(spark, run)
