@@ -321,14 +321,17 @@ def auto_parameters(obs: DataFrame) -> DataFrame:
         "xc", F.when(F.col("lower").isNotNull(), clip(F.col("x"), F.col("lower"), F.col("upper"))).otherwise(F.col("x"))
     )
     mean = clipped.groupBy(*KEYS).agg(
-        (F.sum(F.col("_c") * F.col("xc")) / F.sum("_c")).alias("mean"), F.sum("_c").alias("cn")
+        (F.sum(F.col("_c") * F.col("xc")) / F.sum("_c")).alias("mean"), F.sum("_c").alias("cn"),
+        F.min("xc").alias("lo"), F.max("xc").alias("hi"),
     )
     var = clipped.join(mean, KEYS).groupBy(*KEYS).agg(
         F.first("mean").alias("mean"),
         F.first("cn").alias("cn"),
+        F.first(F.col("lo") < F.col("hi")).alias("varies"),
         F.sum(F.col("_c") * (F.col("xc") - F.col("mean")) * (F.col("xc") - F.col("mean"))).alias("ss"),
     )
-    sd = F.when(F.col("cn") >= 2, F.sqrt(F.col("ss") / (F.col("cn") - 1)))
+    # A constant column has deviation exactly 0; the weighted sum may leave rounding noise.
+    sd = F.when((F.col("cn") >= 2) & F.col("varies"), F.sqrt(F.col("ss") / (F.col("cn") - 1)))
     scale = var.select(*KEYS, "mean", sd.alias("std")).withColumn(
         "scaled", F.col("std").isNotNull() & (F.col("std") > 0)
     )

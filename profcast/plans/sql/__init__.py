@@ -63,6 +63,15 @@ PIECES = {
     "fill_bfill": ["observations_prelude", "fill_bfill"],
     "cap_zscore": ["observations_prelude", "numeric_long", "cap_zscore"],
     "scale_robust": ["observations_prelude", "numeric_long", "scale_robust"],
+    "column_details": ["observations_prelude", "column_details"],
+    "column_health": ["observations_prelude", "validation_findings", "column_health"],
+    "fill_report": ["observations_prelude", "validation_findings", "cell_missing", "fill_report"],
+    "scale_params": ["observations_prelude", "numeric_long", "auto_params", "scale_params"],
+    "auto_preprocess": ["observations_prelude", "numeric_long", "auto_params", "auto_preprocess"],
+    "missing_heatmap": ["observations_prelude", "cell_missing", "missing_heatmap"],
+    "quality_score": ["observations_prelude", "validation_findings", "quality_score"],
+    "corr_high_pairs": ["observations_prelude", "numeric_long", "corr_high_pairs"],
+    "ts_frequency": ["observations_prelude", "ts_frequency"],
 }
 
 
