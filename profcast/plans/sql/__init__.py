@@ -72,6 +72,15 @@ PIECES = {
     "quality_score": ["observations_prelude", "validation_findings", "quality_score"],
     "corr_high_pairs": ["observations_prelude", "numeric_long", "corr_high_pairs"],
     "ts_frequency": ["observations_prelude", "ts_frequency"],
+    "comparison_export": ["run_scores", "comparison_export"],
+    "history_plus_forecast": ["run_scores", "history_plus_forecast"],
+    "rank_reasons": ["run_scores", "rank_reasons"],
+    "best_explanation": ["run_scores", "best_explanation"],
+    "forecast_trend": ["run_scores", "forecast_trend"],
+    "forecast_summary": ["run_scores", "forecast_summary"],
+    "model_lookup": ["run_scores", "model_lookup"],
+    "full_report": ["latest_reports", "full_report"],
+    "steps_summary": ["latest_reports", "steps_summary"],
 }
 
 
