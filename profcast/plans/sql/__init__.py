@@ -81,6 +81,11 @@ PIECES = {
     "model_lookup": ["run_scores", "model_lookup"],
     "full_report": ["latest_reports", "full_report"],
     "steps_summary": ["latest_reports", "steps_summary"],
+    "report_payload_parse": ["report_payload_parse"],
+    "csv_parse": ["csv_parse"],
+    "detect_date_column": ["observations_prelude", "detect_date_column"],
+    "series_catalog": ["observations_prelude", "series_frequency", "series_catalog"],
+    "feature_insights": ["observations_prelude", "numeric_long", "feature_insights"],
 }
 
 
