@@ -86,6 +86,7 @@ PIECES = {
     "detect_date_column": ["observations_prelude", "detect_date_column"],
     "series_catalog": ["observations_prelude", "series_frequency", "series_catalog"],
     "feature_insights": ["observations_prelude", "numeric_long", "feature_insights"],
+    "preview_rows": ["observations_prelude", "preview_rows"],
 }
 
 
