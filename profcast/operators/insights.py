@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profcast.operators import profile, series
-from profcast.session import materialize
 
 STAT_NAMES = [
     "count", "mean", "median", "mode", "std", "variance", "min", "max", "q1", "q2", "q3", "iqr", "skewness", "kurtosis",
@@ -166,9 +165,10 @@ def _chart_sections(obs: DataFrame, charts: list[str]) -> list[DataFrame]:
 def auto_eda(obs: DataFrame) -> DataFrame:
     """Every automatic analysis of every dataset in one long table.
 
-    The deduplicated observations are checkpointed once and shared by all sections.
+    All sections read ``obs``; pass a materialized frame (see
+    :func:`profcast.session.materialize`) so they share one scan instead of recomputing it.
     """
-    base = materialize(obs)
+    base = obs
     parts = [
         _stat_section(base, STAT_NAMES),
         _missing_section(base),

@@ -471,3 +471,36 @@ def preprocess(
     if date_features:
         w = w.select("*", *calendar_parts(parsed_obs_date(), "obs_"))
     return w
+
+
+def cap_iqr(obs: DataFrame) -> DataFrame:
+    """Numeric columns with at least 4 values clipped to their 1.5·IQR fences."""
+    num = numeric_frame(obs)
+    q = quantiles_from_counts(_counts(obs), KEYS, "x", FENCES)
+    p = wide(q, ["q1", "q3", "n"])
+    j = num.join(p, "dataset_id", "left")
+    cols = []
+    for c in NUMERIC_COLUMNS:
+        iqr = _p(c, "q3") - _p(c, "q1")
+        clipped = clip(F.col(c), _p(c, "q1") - 1.5 * iqr, _p(c, "q3") + 1.5 * iqr)
+        cols.append(F.when(_p(c, "n") >= 4, clipped).otherwise(F.col(c)).alias(c))
+    return j.select("obs_id", "dataset_id", *cols)
+
+
+def encode_label(obs: DataFrame) -> DataFrame:
+    """Category codes by first appearance in file order (NULL counts as ``nan``)."""
+    codes = category_codes(obs)
+    rows = obs.select("obs_id", "dataset_id", F.coalesce(F.col("category"), F.lit("nan")).alias("_cat"))
+    return rows.join(codes, ["dataset_id", "_cat"], "left").select("obs_id", "dataset_id", "category_code")
+
+
+def scale_standard(obs: DataFrame) -> DataFrame:
+    """(x − mean)/(sample deviation) per numeric column with 2+ values and a non-zero
+    deviation; other columns unchanged."""
+    num = numeric_frame(obs)
+    s = num.groupBy("dataset_id").agg(
+        *[F.avg(c).alias(c + "__mean") for c in NUMERIC_COLUMNS], *[F.stddev_samp(c).alias(c + "__sd") for c in NUMERIC_COLUMNS]
+    )
+    j = num.join(s, "dataset_id")
+    cols = [F.when(_p(c, "sd") > 0, (F.col(c) - _p(c, "mean")) / _p(c, "sd")).otherwise(F.col(c)).alias(c) for c in NUMERIC_COLUMNS]
+    return j.select("obs_id", "dataset_id", *cols)

@@ -566,3 +566,13 @@ def approx_profile(obs: DataFrame, rank_error: float = 0.001, distinct_rsd: floa
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
         F.col("distinct").cast("long").alias("distinct"),
     )
+
+
+def outlier_summary(iqr: DataFrame) -> DataFrame:
+    """Per dataset: total IQR outliers, affected columns and outliers per analysed
+    column (total / analysed columns, 2 decimals)."""
+    return iqr.groupBy("dataset_id").agg(
+        F.sum("outlier_count").cast("long").alias("total_outliers"),
+        F.count_if(F.col("outlier_count") > 0).cast("int").alias("affected_columns"),
+        F.round(F.sum("outlier_count") / F.count("*"), 2).alias("outliers_per_column"),
+    )

@@ -252,3 +252,24 @@ def detect_target(obs: DataFrame) -> DataFrame:
     ])
     best = F.array_max(F.filter(cands, lambda e: e["variance"].isNotNull()))
     return g.select("dataset_id", best["name"].alias("target"), best["variance"].alias("variance"))
+
+
+def forecast_choices(obs: DataFrame, share: float = 0.7) -> DataFrame:
+    """Columns a user may pick for a forecast per dataset: numeric targets (with at least
+    one value), categorical columns (text that is not date-like) and date candidates
+    (text columns where at least ``share`` of the values parse as dates)."""
+    aggs = [F.count(finite(F.col(c).cast("double"))).alias("n_" + c) for c in NUMERIC_COLUMNS]
+    for c in TEXT_COLUMNS:
+        aggs += [F.count(c).alias("t_" + c), F.sum(parse_date_text(F.col(c)).isNotNull().cast("long")).alias("p_" + c)]
+    g = obs.groupBy("dataset_id").agg(*aggs)
+
+    def names(flags: dict[str, Column]) -> Column:
+        return F.filter(F.array(*[F.when(v, F.lit(k)) for k, v in flags.items()]), lambda x: x.isNotNull())
+
+    dated = {c: (F.col("t_" + c) > 0) & (F.col("p_" + c) >= share * F.col("t_" + c)) for c in TEXT_COLUMNS}
+    return g.select(
+        "dataset_id",
+        names({c: F.col("n_" + c) > 0 for c in NUMERIC_COLUMNS}).alias("numeric_columns"),
+        names({c: ~dated[c] for c in TEXT_COLUMNS}).alias("categorical_columns"),
+        names(dated).alias("date_columns"),
+    )

@@ -15,9 +15,9 @@ from profcast.session import use_utc
 from profcast.sources.tables import observations
 
 
-def _obs(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+def _obs(spark: SparkSession, tables_dir: str, columns: list[str] | None = None, shared: bool = True) -> DataFrame:
     use_utc(spark)
-    return observations(spark, tables_dir, columns)
+    return observations(spark, tables_dir, columns, shared)
 
 
 def profile_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,12 +28,12 @@ def profile_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-column missing counts and shares, with totals over all cells of each dataset."""
-    return profile.missing_summary(_obs(spark, tables_dir, ["dataset_id", *DATA_COLUMNS]))
+    return profile.missing_summary(_obs(spark, tables_dir, ["dataset_id", *DATA_COLUMNS], shared=False))
 
 
 def corr_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of every pair of numeric columns per dataset."""
-    return profile.corr_matrix(_obs(spark, tables_dir, ["dataset_id", *NUMERIC_COLUMNS]))
+    return profile.corr_matrix(_obs(spark, tables_dir, ["dataset_id", *NUMERIC_COLUMNS], shared=False))
 
 
 def corr_high_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,18 +69,18 @@ def density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def categorical_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten values and distinct counts of the text columns per dataset."""
     return profile.categorical_freq(
-        _obs(spark, tables_dir, ["dataset_id", "series_code", "obs_date", "category", "note"])
+        _obs(spark, tables_dir, ["dataset_id", "series_code", "obs_date", "category", "note"], shared=False)
     )
 
 
 def bar_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent category values per dataset, for bar charts."""
-    return profile.category_top(_obs(spark, tables_dir, ["dataset_id", "category"]), 10)
+    return profile.category_top(_obs(spark, tables_dir, ["dataset_id", "category"], shared=False), 10)
 
 
 def pie_top8(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight most frequent category values per dataset with their share, for pie charts."""
-    return profile.pie_shares(_obs(spark, tables_dir, ["dataset_id", "category"]), 8)
+    return profile.pie_shares(_obs(spark, tables_dir, ["dataset_id", "category"], shared=False), 8)
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +143,8 @@ def manual_eda(
 def approx_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based quartiles and distinct counts of every numeric column per dataset."""
     return profile.approx_profile(_obs(spark, tables_dir, ["dataset_id", *NUMERIC_COLUMNS]))
+
+
+def outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total IQR outliers, affected columns and outliers per column of each dataset."""
+    return profile.outlier_summary(profile.outliers_iqr(_obs(spark, tables_dir, ["dataset_id", *NUMERIC_COLUMNS])))

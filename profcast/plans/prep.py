@@ -10,9 +10,9 @@ from profcast.session import use_utc
 from profcast.sources.tables import observations
 
 
-def _obs(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+def _obs(spark: SparkSession, tables_dir: str, columns: list[str], shared: bool = True) -> DataFrame:
     use_utc(spark)
-    return observations(spark, tables_dir, columns)
+    return observations(spark, tables_dir, columns, shared)
 
 
 ALL = ["dataset_id", "row_no", *DATA_COLUMNS]
@@ -21,7 +21,7 @@ NUM = ["dataset_id", "row_no", *NUMERIC_COLUMNS]
 
 def fill_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows without any missing data value."""
-    return prep.fill_drop(_obs(spark, tables_dir, ALL))
+    return prep.fill_drop(_obs(spark, tables_dir, ALL, shared=False))
 
 
 def fill_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +100,23 @@ def manual_preprocess(
     else:
         obs = obs.where(F.col("dataset_id") == dataset_id)
     return prep.preprocess(obs, fill, outliers, encoding, scaling, date_features)
+
+
+def fill_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric columns with missing values replaced by the dataset's exact median."""
+    return prep.fill_median(_obs(spark, tables_dir, NUM))
+
+
+def cap_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric columns clipped to their 1.5 × IQR fences per dataset."""
+    return prep.cap_iqr(_obs(spark, tables_dir, NUM))
+
+
+def encode_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category codes by first appearance in file order per dataset."""
+    return prep.encode_label(_obs(spark, tables_dir, ["dataset_id", "row_no", "category"]))
+
+
+def scale_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric columns standardised by mean and sample deviation per dataset."""
+    return prep.scale_standard(_obs(spark, tables_dir, NUM))

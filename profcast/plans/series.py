@@ -12,9 +12,9 @@ from profcast.sources.tables import observations
 POINT_COLUMNS = ["dataset_id", "series_code", "row_no", "obs_date", "sales"]
 
 
-def _obs(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+def _obs(spark: SparkSession, tables_dir: str, columns: list[str] | None = None, shared: bool = True) -> DataFrame:
     use_utc(spark)
-    return observations(spark, tables_dir, columns or POINT_COLUMNS)
+    return observations(spark, tables_dir, columns or POINT_COLUMNS, shared)
 
 
 def build_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def rolling_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar features of each observation's date."""
-    return series.calendar_features(_obs(spark, tables_dir, ["dataset_id", "obs_date"]))
+    return series.calendar_features(_obs(spark, tables_dir, ["dataset_id", "obs_date"], shared=False))
 
 
 def datetime_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,10 +74,17 @@ def detect_date_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast target per dataset: the numeric column with the largest variance."""
-    return series.detect_target(_obs(spark, tables_dir, ["dataset_id", "sales", "price", "list_price", "quantity", "discount"]))
+    return series.detect_target(
+        _obs(spark, tables_dir, ["dataset_id", "sales", "price", "list_price", "quantity", "discount"], shared=False)
+    )
 
 
 def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series with its dated point count and, when it has fewer than 10 points,
     a failed status with the reason, so short series are reported, not dropped."""
     return series.series_status(_obs(spark, tables_dir))
+
+
+def forecast_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate target, categorical and date columns per dataset for the forecast form."""
+    return series.forecast_choices(_obs(spark, tables_dir, ["dataset_id", *DATA_COLUMNS], shared=False))

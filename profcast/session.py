@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +38,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable, eager checkpoint.
+    """Writes ``df`` once as a Parquet table in the shared checkpoint folder and returns
+    a DataFrame reading it.
 
-    Used where two branches of a plan must see exactly the same partitioning (for
-    example, rows and the per-partition offsets computed from them), and a lost
-    executor must not lead to a recomputation with different partition boundaries.
+    Used where several branches of a plan read the same intermediate result: they scan
+    the written table (with column pruning and filter pushdown) instead of recomputing
+    it, and all of them see exactly the same rows and partition values, also when an
+    executor is lost.  The lineage is cut at the write.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = os.path.join(ensure_checkpoint_dir(spark), "profcast-table-" + uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)

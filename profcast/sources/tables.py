@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profcast.functions.columns import DATA_COLUMNS
+from profcast.session import materialize
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,15 @@ def unique_observations(obs: DataFrame, columns: list[str] | None = None) -> Dat
     return obs.groupBy("obs_id").agg(first).select("obs_id", "_first.*")
 
 
-def observations(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Deduplicated observations of ``tables_dir``."""
-    return unique_observations(read_table(spark, tables_dir, "observations"), columns)
+def observations(
+    spark: SparkSession, tables_dir: str, columns: list[str] | None = None, shared: bool = True
+) -> DataFrame:
+    """Deduplicated observations of ``tables_dir``.
+
+    With ``shared`` the deduplicated projection is written once to the shared
+    checkpoint folder, so a job whose plan reads it in several branches scans that table
+    instead of repeating the deduplicating shuffle in every branch.  Jobs that read it
+    once pass ``shared=False``.
+    """
+    unique = unique_observations(read_table(spark, tables_dir, "observations"), columns)
+    return materialize(unique) if shared else unique
