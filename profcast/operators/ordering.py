@@ -10,11 +10,16 @@ whole job.  The helpers here split the work instead:
 3. combine the summaries of earlier slices with a window over the small summary table;
 4. finish each slice locally with a window keyed by (partition, group).
 
-The range-partitioned rows are checkpointed once, so the summaries and the rows always
-refer to the same partition boundaries, also after a lost executor.  The summary table
-joins back on (partition, group); AQE turns that join into a broadcast when the runtime
-size of the summary is under the broadcast threshold, and keeps a shuffle join otherwise.
-Group keys must be non-null.
+The range-partitioned rows are written once (Parquet in the shared checkpoint folder),
+so the summaries and the rows always refer to the same partition boundaries, also after
+a lost executor.  The summary table joins back on (partition, group); AQE turns that
+join into a broadcast when the runtime size of the summary is under the broadcast
+threshold, and keeps a shuffle join otherwise.
+
+Most groups are small.  Groups with at most ``SINGLE_TASK_ROWS`` rows are handled by
+Spark's own window functions and ``percentile`` aggregate, one group per task, which is
+cheaper; one small aggregate over the group sizes decides which groups take the split
+path, and only those go through the steps above.  Group keys must be non-null.
 """
 
 from __future__ import annotations
@@ -28,6 +33,28 @@ from profcast.session import materialize
 
 PART = "_part"
 
+# Largest group (rows, or distinct values for quantiles) ordered inside one task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _large_groups(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """Keys of groups with more than ``limit`` rows, or None when there are none."""
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > limit).select(*keys)
+    return large if large.limit(1).count() > 0 else None
+
+
+def _by_size(df: DataFrame, keys: Sequence[str], limit: int | None, small_fn, large_fn) -> DataFrame:
+    """Applies ``small_fn`` to groups within the single-task limit and ``large_fn`` to
+    the others."""
+    limit = SINGLE_TASK_ROWS if limit is None else limit
+    large = _large_groups(df, keys, limit)
+    if large is None:
+        return small_fn(df)
+    small_part = small_fn(df.join(large, list(keys), "left_anti"))
+    large_part = large_fn(df.join(large, list(keys), "left_semi"))
+    return small_part.unionByName(large_part)
+
 
 def _range_partitioned(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
@@ -71,10 +98,22 @@ def rank_ranges(
     return out.withColumn("_lo", F.col("_hi") - F.col("_w")).drop("_off", "_w", PART)
 
 
-def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "pos") -> DataFrame:
+def positions(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "pos", limit: int | None = None
+) -> DataFrame:
     """Adds the 1-based position of each row within its group by ``order`` and the
     group size ``_n``."""
-    return rank_ranges(df, keys, order).withColumnRenamed("_hi", name).drop("_lo")
+
+    def small(d: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
+        return d.withColumn(name, F.row_number().over(w).cast("long")).withColumn(
+            "_n", F.count("*").over(Window.partitionBy(*keys))
+        )
+
+    def large(d: DataFrame) -> DataFrame:
+        return rank_ranges(d, keys, order).withColumnRenamed("_hi", name).drop("_lo")
+
+    return _by_size(df, keys, limit, small, large)
 
 
 def value_counts(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -86,7 +125,7 @@ def value_counts(values: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def quantiles_from_counts(
-    counts: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]
+    counts: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], limit: int | None = None
 ) -> DataFrame:
     """Exact quantiles by linear interpolation between order statistics.
 
@@ -94,8 +133,25 @@ def quantiles_from_counts(
     :func:`value_counts`).  For probability p over n values the 0-based target position
     is ``p·(n−1)``; the result is ``v[lo] + (v[hi] − v[lo])·(pos − lo)`` with
     ``lo = floor(pos)`` and ``hi = ceil(pos)``.  Output: keys, ``n`` and one column per
-    entry of ``probs``.
+    entry of ``probs``.  Groups with up to ``limit`` distinct values use Spark's exact
+    ``percentile`` with frequencies; larger ones use the rank ranges.
     """
+    names = list(probs)
+
+    def small(d: DataFrame) -> DataFrame:
+        g = d.groupBy(*keys).agg(
+            F.sum("_c").alias("n"), F.percentile(F.col(value), [probs[k] for k in names], F.col("_c")).alias("_q")
+        )
+        return g.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
+
+    def large(d: DataFrame) -> DataFrame:
+        return _quantiles_by_ranks(d, keys, value, probs)
+
+    return _by_size(counts, keys, limit, small, large)
+
+
+def _quantiles_by_ranks(counts: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Quantiles of large groups: pick the values whose rank ranges hold the targets."""
     rk = rank_ranges(counts, keys, [value], weight="_c")
     picks = []
     conds = []
@@ -130,6 +186,7 @@ def ordered_fill(
     order: Sequence[str],
     columns: Sequence[str],
     direction: str = "forward",
+    limit: int | None = None,
 ) -> DataFrame:
     """Fills NULLs of ``columns`` from the nearest non-null row of the same group.
 
@@ -140,6 +197,23 @@ def ordered_fill(
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
     fwd = direction == "forward"
+
+    def small(d: DataFrame) -> DataFrame:
+        base = Window.partitionBy(*keys).orderBy(*[F.col(o) for o in order])
+        if fwd:
+            w = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return d.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
+        w = base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        return d.withColumns({c: F.first(c, ignorenulls=True).over(w) for c in columns})
+
+    def large(d: DataFrame) -> DataFrame:
+        return _split_fill(d, keys, order, columns, fwd)
+
+    return _by_size(df, keys, limit, small, large)
+
+
+def _split_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], fwd: bool) -> DataFrame:
+    """Fill across partition slices of large groups (see :func:`ordered_fill`)."""
     r = _range_partitioned(df, keys, order)
     ordkey = F.struct(*[F.col(o) for o in order])
     pick = F.max_by if fwd else F.min_by

@@ -32,6 +32,7 @@ from profcast.operators.ordering import (
     value_counts,
 )
 from profcast.operators.profile import KEYS, numeric_long
+from profcast.session import materialize
 
 MEDIAN = {"median": 0.5}
 FENCES = {"q1": 0.25, "q3": 0.75}
@@ -304,11 +305,12 @@ def auto_parameters(obs: DataFrame) -> DataFrame:
     """
     long = numeric_long(obs)
     rows = long.groupBy(*KEYS).agg(F.count("*").alias("rows"))
-    counts = value_counts(long.where(F.col("x").isNotNull()), KEYS, "x")
+    # The value counts feed three chained parameter steps; each is written once.
+    counts = materialize(value_counts(long.where(F.col("x").isNotNull()), KEYS, "x"))
     med = quantiles_from_counts(counts, KEYS, "x", MEDIAN).withColumnRenamed("n", "present")
     med = med.join(rows, KEYS).withColumn("missing", F.col("rows") - F.col("present"))
     extra = med.where(F.col("missing") > 0).select(*KEYS, F.col("median").alias("x"), F.col("missing").alias("_c"))
-    filled = counts.unionByName(extra).groupBy(*KEYS, "x").agg(F.sum("_c").alias("_c"))
+    filled = materialize(counts.unionByName(extra).groupBy(*KEYS, "x").agg(F.sum("_c").alias("_c")))
     fences = quantiles_from_counts(filled, KEYS, "x", FENCES)
     iqr = F.col("q3") - F.col("q1")
     fences = fences.select(

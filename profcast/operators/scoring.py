@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profcast.functions.text import fixed_decimals
+from profcast.operators.ordering import positions
 
 # Model registry: display spelling in registry order, and the family of each model.
 REGISTRY = [
@@ -207,9 +208,9 @@ def history_plus_forecast(model_runs: DataFrame, points: DataFrame) -> DataFrame
         "job_id", F.lit(1).alias("_k"), F.lit("forecast").alias("kind"), "step", "period_at", "period_index",
         F.col("predicted").alias("value"),
     )
-    w = Window.partitionBy("job_id").orderBy("_k", "step")
-    return actual.unionByName(fut).select(
-        "job_id", F.row_number().over(w).cast("int").alias("seq"), "kind", F.col("step").cast("int").alias("step"),
+    numbered = positions(actual.unionByName(fut), ["job_id"], ["_k", "step"], name="seq")
+    return numbered.select(
+        "job_id", F.col("seq").cast("int").alias("seq"), "kind", F.col("step").cast("int").alias("step"),
         "period_at", "period_index", "value",
     )
 
@@ -480,8 +481,7 @@ def report_csv_lines(model_runs: DataFrame, points: DataFrame) -> DataFrame:
     body = rank_lines.withColumn("kind", F.lit("ranking")).unionByName(
         period_lines.withColumn("kind", F.lit("forecast")), allowMissingColumns=True
     )
-    w = Window.partitionBy("dataset_id").orderBy("_o")
-    body = body.withColumn("line_no", F.row_number().over(w).cast("long"))
+    body = positions(body, ["dataset_id"], ["_o"], name="line_no")
     headers = body.select("dataset_id", "kind").distinct().select(
         "dataset_id", "kind", F.lit(0).cast("long").alias("line_no"),
         F.when(F.col("kind") == "ranking", F.lit(RANKING_HEADER)).otherwise(F.lit(PERIODS_HEADER)).alias("line"),

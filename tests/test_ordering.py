@@ -31,17 +31,24 @@ def test_hot_group_spans_partitions(skewed):
     assert parts.count() > 1
 
 
-def test_positions_match_row_number(skewed):
-    got = ordering.positions(skewed, ["g"], ["o", "k"]).select("k", "pos", "_n").toPandas().set_index("k").sort_index()
+# None: every group ordered in one task; 0: every group split; 100: only the hot group split.
+LIMITS = [None, 0, 100]
+
+
+@pytest.mark.parametrize("limit", LIMITS)
+def test_positions_match_row_number(skewed, limit):
+    got = ordering.positions(skewed, ["g"], ["o", "k"], limit=limit).select("k", "pos", "_n").toPandas()
+    got = got.set_index("k").sort_index()
     w = Window.partitionBy("g").orderBy("o", "k")
     want = skewed.select("k", F.row_number().over(w).alias("pos"), F.count("*").over(Window.partitionBy("g")).alias("_n"))
     want = want.toPandas().set_index("k").sort_index()
     assert (got["pos"] == want["pos"]).all() and (got["_n"] == want["_n"]).all()
 
 
+@pytest.mark.parametrize("limit", LIMITS)
 @pytest.mark.parametrize("direction", ["forward", "backward"])
-def test_ordered_fill_matches_pandas(skewed, direction):
-    got = ordering.ordered_fill(skewed, ["g"], ["o", "k"], ["v"], direction).select("k", "v").toPandas()
+def test_ordered_fill_matches_pandas(skewed, direction, limit):
+    got = ordering.ordered_fill(skewed, ["g"], ["o", "k"], ["v"], direction, limit=limit).select("k", "v").toPandas()
     pdf = skewed.toPandas().sort_values(["g", "o", "k"])
     filler = pdf.groupby("g")["v"].ffill() if direction == "forward" else pdf.groupby("g")["v"].bfill()
     want = pd.DataFrame({"k": pdf["k"], "v": filler}).set_index("k").sort_index()
@@ -49,9 +56,11 @@ def test_ordered_fill_matches_pandas(skewed, direction):
     assert np.allclose(got["v"].astype(float), want["v"].astype(float), equal_nan=True)
 
 
-def test_quantiles_match_numpy(skewed):
+@pytest.mark.parametrize("limit", LIMITS)
+def test_quantiles_match_numpy(skewed, limit):
     counts = ordering.value_counts(skewed, ["g"], "v")
-    got = ordering.quantiles_from_counts(counts, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75, "p9": 0.9}).toPandas()
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "p9": 0.9}
+    got = ordering.quantiles_from_counts(counts, ["g"], "v", probs, limit=limit).toPandas()
     pdf = skewed.toPandas().dropna(subset=["v"])
     for _, row in got.iterrows():
         vals = pdf.loc[pdf["g"] == row["g"], "v"].to_numpy()
