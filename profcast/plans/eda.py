@@ -7,7 +7,6 @@ returns a lazy DataFrame covering every dataset at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from profcast.functions.columns import DATA_COLUMNS, NUMERIC_COLUMNS
 from profcast.operators import insights, profile

@@ -15,26 +15,32 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session.
+    """The shared folder for intermediate tables and streaming state.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; it is used as is.  Only a
-    local-mode session without one gets a fresh private folder, since its executors share
-    the machine's disk.
+    A cluster names it in ``spark.checkpoint.dir``; it is used as is.  Only a local-mode
+    session without one gets a private temporary folder (its executors share the
+    machine's disk), created once per session.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
         return configured
-    if not sc.master.startswith("local"):
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
+    if current:
+        return current
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="profcast-checkpoint-")
-    sc.setCheckpointDir(folder)
-    return folder
+    key = spark.conf.get("spark.app.id", "local")
+    if key not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="profcast-checkpoint-")
+    return _LOCAL_FOLDERS[key]
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -49,4 +55,23 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = os.path.join(ensure_checkpoint_dir(spark), "profcast-table-" + uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(folder)
+    _WRITTEN.append(folder)
     return spark.read.parquet(folder)
+
+
+# Intermediate tables written by this process, in order.
+_WRITTEN: list[str] = []
+
+
+def drop_intermediates(spark: SparkSession) -> int:
+    """Deletes the intermediate tables this process wrote with :func:`materialize` and
+    returns how many.  Call it once the results that read them have been written or
+    collected; nothing else is touched."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed

@@ -14,6 +14,7 @@ from profcast.operators import ordering
 
 @pytest.fixture(scope="module")
 def skewed(spark):
+    """Synthetic frame made up for the test: group 1 holds 6,000 of 6,900 rows."""
     rng = np.random.default_rng(7)
     hot = pd.DataFrame({"g": 1, "o": rng.permutation(6000), "v": rng.normal(size=6000)})
     small = pd.DataFrame({"g": rng.integers(2, 40, 900), "o": rng.integers(0, 50, 900), "v": rng.normal(size=900)})
@@ -73,3 +74,17 @@ def test_modes_smallest_on_ties(spark):
     df = spark.createDataFrame([(1, 3.0), (1, 2.0), (1, 3.0), (1, 2.0), (1, 5.0), (2, None), (2, 4.0)], "g int, v double")
     got = ordering.modes_from_counts(ordering.value_counts(df, ["g"], "v"), ["g"], "v").orderBy("g").collect()
     assert [(r.g, r.mode) for r in got] == [(1, 2.0), (2, 4.0)]
+
+
+def test_intermediate_tables_are_removed(spark):
+    from profcast import session
+
+    before = len(session._WRITTEN)
+    df = session.materialize(spark.range(10))
+    assert df.count() == 10
+    assert len(session._WRITTEN) == before + 1
+    folder = session._WRITTEN[-1]
+    assert session.drop_intermediates(spark) >= 1
+    assert session._WRITTEN == []
+    import os
+    assert not os.path.exists(folder.replace("file:", ""))
