@@ -316,3 +316,29 @@ def report_insights(datasets: DataFrame, run_reports: DataFrame) -> DataFrame:
     return j.select("dataset_id", F.posexplode(lines).alias("_i", "insight")).select(
         "dataset_id", (F.col("_i") + 1).cast("int").alias("seq"), "insight"
     )
+
+
+def latest_source(datasets: DataFrame, run_reports: DataFrame, processed_root: str) -> DataFrame:
+    """The table each dataset's next step should read: its processed output when its
+    latest preprocessing report is completed, else the raw upload.
+
+    Processed outputs live under ``<processed_root>/dataset_id=<id>`` (see
+    :func:`profcast.sources.store.write_processed`).
+    """
+    prep = latest_reports(run_reports.where(F.col("kind") == "preprocessing")).select(
+        "dataset_id", (F.lower(F.col("status")) == "completed").alias("_done"), F.col("created_at").alias("processed_at")
+    )
+    j = datasets.select("dataset_id", "user_id", "file_path").join(prep, "dataset_id", "left")
+    processed = F.concat(F.lit(processed_root.rstrip("/") + "/dataset_id="), F.col("dataset_id").cast("string"))
+    done = F.coalesce(F.col("_done"), F.lit(False))
+    return j.select(
+        "dataset_id", "user_id",
+        F.when(done, F.lit("processed")).otherwise(F.lit("raw")).alias("source"),
+        F.when(done, processed).otherwise(F.col("file_path")).alias("path"),
+        F.when(done, F.col("processed_at")).alias("processed_at"),
+    )
+
+
+def lookup_owned(datasets: DataFrame, dataset_id: int, user_id: int) -> DataFrame:
+    """The dataset with this id when ``user_id`` owns it; an empty result otherwise."""
+    return datasets.where((F.col("dataset_id") == dataset_id) & (F.col("user_id") == user_id))

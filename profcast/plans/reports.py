@@ -94,3 +94,13 @@ def history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workflow_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes from first upload to last report view per user and dataset (batch form)."""
     return reports.workflow_minutes(_t(spark, tables_dir, "activity_log"))
+
+
+def latest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, whether the next step reads its processed output or the raw upload,
+    and where (processed outputs under ``<tables_dir>/processed``)."""
+    import os
+
+    return reports.latest_source(
+        _t(spark, tables_dir, "datasets"), _t(spark, tables_dir, "run_reports"), os.path.join(tables_dir, "processed")
+    )
