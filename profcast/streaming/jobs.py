@@ -181,20 +181,12 @@ def merge_partials(parts: DataFrame) -> DataFrame:
 
 
 def _profile_writer(run_folder: str):
-    obs_dir = os.path.join(run_folder, "observations")
-    profile_dir = os.path.join(run_folder, "profile")
+    parts_dir = os.path.join(run_folder, "profile_parts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _versioned_writer(obs_dir)(batch, batch_id)
-        touched = spark.read.parquet(os.path.join(obs_dir, "batch_id={}".format(batch_id))).select(
-            F.col("first.dataset_id").alias("dataset_id")
-        ).distinct()
-        clean = _latest(spark, obs_dir, ["obs_id"]).select("obs_id", "first.*")
-        rows = clean.join(touched, "dataset_id", "left_semi")
-        merge_partials(profile_partials(rows)).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(profile_dir, "batch_id={}".format(batch_id)))
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("obs_id", "first.*")
+        parts = profile_partials(new).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        parts.write.mode("overwrite").parquet(os.path.join(parts_dir, "batch_id={}".format(batch_id)))
 
     return write
 
@@ -202,12 +194,23 @@ def _profile_writer(run_folder: str):
 def run_profile_refresh(stream: DataFrame, run_folder: str, available_now: bool = True) -> None:
     """Runs the profile refresh stream until its input is consumed.
 
-    Each micro-batch records the changed first deliveries, then rebuilds the profile
-    rows of the datasets that batch touched from the first deliveries so far and stores
-    them as that batch's version; replaying the batch rewrites the same version.
+    The state per ``obs_id`` records the micro-batch time of its first and last
+    sighting (``current_timestamp()`` is the batch time in a streaming query and is
+    replayed unchanged after a stop).  Every key updated by a batch carries that
+    batch's time as its last sighting, so a first sighting equal to it marks an
+    observation seen for the first time.  Each batch stores the mergeable profile parts
+    of its new observations only, so a batch costs work in proportion to its own size.
+    Batches arrive in ``ingested_at`` order, so a new observation's first delivery is
+    its earliest.
     """
+    seen = stream.withColumn("_seen", F.current_timestamp())
+    updates = seen.groupBy("obs_id").agg(
+        F.min_by(F.struct(*OBS_COLUMNS, "ingested_at"), "ingested_at").alias("first"),
+        F.min("_seen").alias("first_seen"),
+        F.max("_seen").alias("last_seen"),
+    )
     query = (
-        observation_updates(stream).writeStream.outputMode("update")
+        updates.writeStream.outputMode("update")
         .foreachBatch(_profile_writer(run_folder))
         .option("checkpointLocation", os.path.join(run_folder, "checkpoint-profile"))
     )
@@ -216,6 +219,6 @@ def run_profile_refresh(stream: DataFrame, run_folder: str, available_now: bool
 
 
 def column_profile(spark: SparkSession, run_folder: str) -> DataFrame:
-    """The profile table: the newest version of every (dataset_id, column_name) row."""
-    return _latest(spark, os.path.join(run_folder, "profile"), ["dataset_id", "column_name"])
+    """The profile table: the parts of every batch so far, merged per (dataset, column)."""
+    return merge_partials(spark.read.parquet(os.path.join(run_folder, "profile_parts")))
 

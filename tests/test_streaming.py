@@ -10,6 +10,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,6 +21,8 @@ from profcast.streaming import jobs
 
 def _write_parts(table: pa.Table, folder: str, name: str, parts: int, start: int = 0) -> None:
     """Writes ``table`` as ``parts`` files that keep its exact Parquet schema."""
+    if table.num_rows == 0:
+        return
     size = -(-table.num_rows // parts)
     for i, offset in enumerate(range(0, table.num_rows, size)):
         pq.write_table(table.slice(offset, size), os.path.join(folder, "{}-{:04d}.parquet".format(name, start + i)))
@@ -68,12 +71,23 @@ def test_activity_stream_matches_batch(spark, tables_small, stream_dir, parts):
     assert_same_rows(got, want[list(got.columns)], ["user_id", "dataset_id"], tol=1e-9)
 
 
-@pytest.mark.parametrize("parts", [1, 5])
+def _by_arrival(path: str) -> pa.Table:
+    """The stored table in ``ingested_at`` order, as profile batches arrive."""
+    table = pq.read_table(path)
+    return table.take(pa.compute.sort_indices(table, sort_keys=[("ingested_at", "ascending"), ("obs_id", "ascending")]))
+
+
+@pytest.mark.parametrize("parts", [1, 5, 11])
 def test_profile_stream_matches_batch(spark, tables_small, stream_dir, parts):
-    obs = _shuffled(os.path.join(tables_small, "observations.parquet"), parts)
-    _write_parts(obs, stream_dir, "observations", parts)
+    obs = _by_arrival(os.path.join(tables_small, "observations.parquet"))
+    first = max(1, parts // 2)
+    size = -(-obs.num_rows // parts)
+    _write_parts(obs.slice(0, first * size), stream_dir, "observations", first)
     run = jobs.new_run_folder(spark, "test-profile")
     jobs.run_profile_refresh(jobs.table_stream(spark, stream_dir, "observations"), run)
+    # A restart: the remaining batches arrive later and the same checkpoint resumes.
+    _write_parts(obs.slice(first * size), stream_dir, "observations", max(1, parts - first), start=1000)
+    jobs.run_profile_refresh(jobs.table_stream(spark, stream_dir, "observations"), run)
     got = jobs.column_profile(spark, run).toPandas()
     want = duck(tables_small, reference_sql("profile_store_refresh"))
     assert_same_rows(got, want[list(got.columns)], ["dataset_id", "column_name"], tol=1e-9)
