@@ -50,11 +50,6 @@ COLUMN_TYPES = {
 }
 
 
-def col_index(name: str) -> int:
-    """1-based position of a data column in file order."""
-    return DATA_COLUMNS.index(name) + 1
-
-
 def finite(c: Column | str) -> Column:
     """The double value when it is finite, else NULL (NaN and ±Infinity become NULL)."""
     c = F.col(c) if isinstance(c, str) else c
@@ -79,11 +74,6 @@ def cleaned(name: str) -> Column:
     return F.col(name).alias(name)
 
 
-def numeric_value(name: str) -> Column:
-    """A numeric column as a finite double (NULL when missing)."""
-    return finite(F.col(name).cast("double"))
-
-
 def clip(x: Column, lower: Column, upper: Column) -> Column:
     """``x`` limited to ``[lower, upper]``; NULL stays NULL.
 

@@ -81,11 +81,6 @@ def moments(values: DataFrame) -> DataFrame:
     return g.withColumn("skewness", g1).withColumn("kurtosis", g2).drop("_g1", "_g2")
 
 
-def numeric_counts(obs: DataFrame) -> DataFrame:
-    """Distinct numeric values per column with their counts ``_c``."""
-    return value_counts(numeric_values(obs), KEYS, "x")
-
-
 def quartiles(counts: DataFrame) -> DataFrame:
     """Exact q1, median, q3 per column from value counts."""
     return quantiles_from_counts(counts, KEYS, "x", QUARTILES).drop("n")
