@@ -304,7 +304,7 @@ def report_insights(datasets: DataFrame, run_reports: DataFrame) -> DataFrame:
             F.when(dup == 0, F.lit("No duplicate rows were found.")),
             F.when(dup > 0, F.format_string("%d duplicate rows were found.", dup)),
             F.when(F.lower(F.col("validation.status")) == "completed", F.lit("Validation completed successfully.")),
-            F.when(fill.isNotNull(), F.format_string("Missing values were handled with the %s method.", fill)),
+            F.when(fill.isNotNull() & (fill != "none"), F.format_string("Missing values were handled with the %s method.", fill)),
             F.when(outl.isNotNull() & (outl != "none"), F.format_string("Outliers were treated with the %s method.", outl)),
             F.when(scal.isNotNull() & (scal != "none"), F.format_string("Features were scaled with %s scaling.", scal)),
             F.when(model.isNotNull(), F.format_string("The best model is %s.", model)),
