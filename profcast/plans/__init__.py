@@ -1,0 +1,24 @@
+"""Jobs over the stored tables: every public function of these modules takes a Spark
+session and the folder holding the tables and returns a DataFrame."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs by name (module order, then definition order)."""
+    from profcast.plans import comparison, eda, forecast, ingest, prep, reports, series, streams, validation
+
+    found: dict[str, Callable] = {}
+    for module in (ingest, validation, eda, prep, series, forecast, comparison, reports, streams):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "tables_dir"]:
+                found[name] = fn
+    return found
