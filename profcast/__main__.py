@@ -1,7 +1,7 @@
 """Command line: list the jobs, or run one and write its result.
 
     python -m profcast list
-    spark-submit -m profcast run profile_stats --tables /data/service --out /data/results/profile_stats
+    PYTHONPATH=. spark-submit profcast/__main__.py run profile_stats --tables /data/service --out /data/results/stats
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings given
 to ``spark-submit`` apply.  Results with a ``dataset_id`` column are written partitioned
