@@ -1,0 +1 @@
+"""Column expressions: cleaning, date parsing and text rendering (all JVM-side)."""

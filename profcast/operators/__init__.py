@@ -1,0 +1,2 @@
+"""DataFrame → DataFrame operators: profiling, validation, preprocessing, series,
+forecasting, scoring, reports and the skew-safe ordering helpers."""

@@ -1,0 +1 @@
+"""Reading the stored tables and writing results back."""
