@@ -162,3 +162,26 @@ def test_random_forest_beats_the_training_mean(spark):
     actual = value[160:]
     rmse = math.sqrt(np.mean((test["prediction"].to_numpy() - actual) ** 2))
     assert len(test) == 40 and rmse < math.sqrt(np.mean((value[:160].mean() - actual) ** 2))
+
+
+def test_sliced_arima_matches_single_task_fit(spark, tables_small):
+    from profcast.sources.tables import observations
+
+    obs = observations(spark, tables_small, ["dataset_id", "series_code", "row_no", "obs_date", "sales", "price",
+                                             "list_price", "quantity", "discount"])
+    pts = forecast.split_points(obs)
+    local = forecast.fit_sequential(pts, "ARIMA", 30).where("split != 'none'").toPandas()
+    sliced = forecast.fit_sequential(pts, "ARIMA", 30, limit=0).toPandas()
+    m = local.merge(sliced, on=["dataset_id", "series_code", "split", "step"], suffixes=("_l", "_s"))
+    assert len(m) == len(local) == len(sliced) > 0
+    assert np.allclose(m["prediction_l"], m["prediction_s"], rtol=1e-9, atol=1e-9)
+
+
+def test_sliced_arima_on_one_long_series(spark):
+    obs, value = _synthetic(spark, n=3000, seed=5)
+    pts = forecast.split_points(obs).repartition(7)
+    local = forecast.fit_sequential(pts, "ARIMA", 30).where("split != 'none'").toPandas()
+    sliced = forecast.fit_sequential(pts, "ARIMA", 30, limit=100).toPandas()
+    m = local.merge(sliced, on=["dataset_id", "series_code", "split", "step"], suffixes=("_l", "_s"))
+    assert len(m) == 600 + 30
+    assert np.allclose(m["prediction_l"], m["prediction_s"], rtol=1e-9, atol=1e-9)
