@@ -56,7 +56,9 @@ def _by_size(df: DataFrame, keys: Sequence[str], limit: int | None, small_fn, la
     return small_part.unionByName(large_part)
 
 
-def _range_partitioned(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def range_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """``df`` range-partitioned by (keys, order), with the slice number in ``_part``,
+    written once so every reader sees the same slices."""
     cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
     return materialize(df.repartitionByRange(*cols).withColumn(PART, F.spark_partition_id()))
 
@@ -80,7 +82,7 @@ def rank_ranges(
     result must be deterministic.
     """
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    r = _range_partitioned(df.withColumn("_w", w), keys, order)
+    r = range_slices(df.withColumn("_w", w), keys, order)
     slices = r.groupBy(PART, *keys).agg(F.sum("_w").alias("_sw"))
     earlier = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
@@ -214,7 +216,7 @@ def ordered_fill(
 
 def _split_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], fwd: bool) -> DataFrame:
     """Fill across partition slices of large groups (see :func:`ordered_fill`)."""
-    r = _range_partitioned(df, keys, order)
+    r = range_slices(df, keys, order)
     ordkey = F.struct(*[F.col(o) for o in order])
     pick = F.max_by if fwd else F.min_by
     edge = r.groupBy(PART, *keys).agg(
