@@ -38,14 +38,13 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     """Streaming read of the Parquet files of table ``name`` in ``folder``.
 
     Files named ``<name>.parquet`` or ``<name>-*.parquet`` (appended parts) are read in
-    arrival order, ``files_per_trigger`` per micro-batch.
+    arrival order, ``files_per_trigger`` per micro-batch.  The schema comes from the
+    files present when the stream starts.
     """
-    paths = [p for p in os.listdir(folder) if p == name + ".parquet" or p.startswith(name + "-")]
-    if not paths:
-        raise FileNotFoundError("no parts of table {} in {}".format(name, folder))
-    schema = spark.read.parquet(os.path.join(folder, sorted(paths)[0])).schema
+    pattern = "{{{0}.parquet,{0}-*.parquet}}".format(name)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader: DataStreamReader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", "{}*.parquet".format(name)).parquet(folder)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
