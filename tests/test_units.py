@@ -208,3 +208,39 @@ def test_sliced_smoothing_on_one_long_series(spark):
     m = local.merge(sliced, on=["dataset_id", "series_code", "split", "step"], suffixes=("_l", "_s"))
     assert len(m) == 400 + 30
     assert np.allclose(m["prediction_l"], m["prediction_s"], rtol=1e-9, atol=1e-9)
+
+
+def test_sliced_seasonal_arima_matches_single_task_fit(spark, tables_mid):
+    from profcast.sources.tables import observations
+
+    obs = observations(spark, tables_mid, ["dataset_id", "series_code", "row_no", "obs_date", "sales", "price",
+                                           "list_price", "quantity", "discount"])
+    pts = forecast.split_points(obs).where("n >= 200")
+    local = forecast.fit_sequential(pts, "SARIMA", 30).where("split != 'none'").toPandas()
+    sliced = forecast.fit_sequential(pts, "SARIMA", 30, limit=0).toPandas()
+    m = local.merge(sliced, on=["dataset_id", "series_code", "split", "step"], suffixes=("_l", "_s"))
+    assert len(m) == len(local) == len(sliced) > 0
+    assert np.allclose(m["prediction_l"], m["prediction_s"], rtol=1e-9, atol=1e-8)
+
+
+def test_sliced_seasonal_arima_on_one_long_series(spark):
+    obs, value = _synthetic(spark, n=2500, seed=11)
+    pts = forecast.split_points(obs).repartition(6)
+    local = forecast.fit_sequential(pts, "SARIMA", 30).where("split != 'none'").toPandas()
+    sliced = forecast.fit_sequential(pts, "SARIMA", 30, limit=100).toPandas()
+    m = local.merge(sliced, on=["dataset_id", "series_code", "split", "step"], suffixes=("_l", "_s"))
+    assert len(m) == 500 + 30
+    assert np.allclose(m["prediction_l"], m["prediction_s"], rtol=1e-9, atol=1e-8)
+
+
+def test_sliced_seasonal_arima_across_lag_blocks(spark, monkeypatch):
+    from profcast.operators import split_sarima
+
+    monkeypatch.setattr(split_sarima, "BLOCK", 64)
+    obs, value = _synthetic(spark, n=1500, seed=13)
+    pts = forecast.split_points(obs).repartition(5)
+    local = forecast.fit_sequential(pts, "SARIMA", 30).where("split != 'none'").toPandas()
+    sliced = forecast.fit_sequential(pts, "SARIMA", 30, limit=100).toPandas()
+    m = local.merge(sliced, on=["dataset_id", "series_code", "split", "step"], suffixes=("_l", "_s"))
+    assert len(m) == 300 + 30
+    assert np.allclose(m["prediction_l"], m["prediction_s"], rtol=1e-9, atol=1e-8)
