@@ -25,15 +25,18 @@ def unique_observations(obs: DataFrame, columns: list[str] | None = None) -> Dat
     """One row per ``obs_id``: the earliest delivery of each observation.
 
     The same observation may be stored several times (exact copies, or the row re-sent
-    later with a new ``ingested_at``).  The first delivery is kept.  The hash aggregate
+    later with a new ``ingested_at``).  The first delivery is kept.  The aggregate
     combines map-side, so the shuffle carries at most one row per id and map task.
     ``columns`` limits the carried columns (default: dataset_id, row_no, the ten data
     columns and ingested_at), which Catalyst prunes down to the Parquet scan.
     """
     wanted = columns or ["dataset_id", "row_no", *DATA_COLUMNS, "ingested_at"]
     wanted = [c for c in wanted if c not in ("obs_id", "ingested_at")]
-    first = F.min_by(F.struct(*wanted, "ingested_at"), "ingested_at").alias("_first")
-    return obs.groupBy("obs_id").agg(first).select("obs_id", "_first.*")
+    # One min_by per column: rows sharing (obs_id, ingested_at) are copies, so every
+    # column comes from the same delivery, and a projection of fixed-width columns keeps
+    # a hash aggregate (a struct buffer would force a sort-based one).
+    firsts = [F.min_by(c, "ingested_at").alias(c) for c in wanted]
+    return obs.groupBy("obs_id").agg(*firsts, F.min("ingested_at").alias("ingested_at"))
 
 
 def observations(
