@@ -56,3 +56,37 @@ def test_double_text_reads_back(spark, values):
         assert float(text) == v + 0.0
         if 1e-4 <= abs(v) < 1e16:
             assert text == repr(v + 0.0)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False), min_size=1, max_size=30),
+       st.sampled_from([1, 2, 4]))
+def test_fixed_decimals_round_half_away_from_zero(spark, values, places):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from profcast.functions.text import fixed_decimals
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = [r.t for r in df.select("i", fixed_decimals(F.col("x"), places).alias("t")).orderBy("i").collect()]
+    for v, text in zip(values, got):
+        want = Decimal(repr(v)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+        assert Decimal(text) == want and len(text.split(".")[1]) == places
+
+
+def test_csv_fields_edge_cases(spark):
+    from profcast.functions.text import csv_fields, header_fields, strip_line
+
+    # Made-up lines for the test: quoted commas, escaped quotes, empty and trailing fields.
+    cases = [
+        ('a,b,c', ["a", "b", "c"]),
+        ('2023-01-06,"1,234.50",South,', ["2023-01-06", "1,234.50", "South", ""]),
+        ('"say ""hi""",x', ['say "hi"', "x"]),
+        (',,', ["", "", ""]),
+        ('single', ["single"]),
+    ]
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(cases)], "i int, line string")
+    got = [r.f for r in df.select("i", csv_fields(F.col("line")).alias("f")).orderBy("i").collect()]
+    assert got == [want for _, want in cases]
+    head = spark.createDataFrame([("﻿Date,Price,Volume\r",)], "line string")
+    assert head.select(header_fields(F.col("line")).alias("h")).first().h == ["Date", "Price", "Volume"]
+    assert head.select(strip_line(F.col("line")).alias("s")).first().s == "Date,Price,Volume"
