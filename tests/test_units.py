@@ -244,3 +244,24 @@ def test_sliced_seasonal_arima_across_lag_blocks(spark, monkeypatch):
     m = local.merge(sliced, on=["dataset_id", "series_code", "split", "step"], suffixes=("_l", "_s"))
     assert len(m) == 300 + 30
     assert np.allclose(m["prediction_l"], m["prediction_s"], rtol=1e-9, atol=1e-8)
+
+
+def test_frequency_labels(spark):
+    start = dt.datetime(2024, 1, 1)
+
+    def make(code, stamps):
+        return [(0, 1, i, code, s, None, 1.0, None, None, None, None, None, None) for i, s in enumerate(stamps)]
+
+    rows = []
+    rows += make("daily", [(start + dt.timedelta(days=i)).strftime("%Y-%m-%d") for i in range(5)])
+    rows += make("weekly", [(start + dt.timedelta(days=7 * i)).strftime("%Y-%m-%d") for i in range(5)])
+    rows += make("twoday", [(start + dt.timedelta(days=2 * i)).strftime("%Y-%m-%d") for i in range(5)])
+    rows += make("hourly", [(start + dt.timedelta(hours=i)).strftime("%Y-%m-%d %H:%M:%S") for i in range(5)])
+    rows += make("quarter", [(start + dt.timedelta(minutes=15 * i)).strftime("%Y-%m-%d %H:%M:%S") for i in range(5)])
+    rows += make("dup", ["2024-01-01", "2024-01-02", "2024-01-02", "2024-01-03"])
+    rows += make("gap", ["2024-01-01", "2024-01-02", "2024-01-04"])
+    rows += make("short", ["2024-01-01", "2024-01-02"])
+    rows = [(i,) + r[1:] for i, r in enumerate(rows)]
+    got = {r.series_code: r.frequency for r in series.ts_frequency(_obs(spark, rows)).collect()}
+    assert got == {"daily": "D", "weekly": "W", "twoday": "2D", "hourly": "h", "quarter": "15min",
+                   "dup": "Irregular", "gap": "Irregular", "short": "Irregular"}
