@@ -265,3 +265,30 @@ def test_frequency_labels(spark):
     got = {r.series_code: r.frequency for r in series.ts_frequency(_obs(spark, rows)).collect()}
     assert got == {"daily": "D", "weekly": "W", "twoday": "2D", "hourly": "h", "quarter": "15min",
                    "dup": "Irregular", "gap": "Irregular", "short": "Irregular"}
+
+
+def test_validation_findings_on_hand_built_rows(spark):
+    from profcast.operators import validation
+
+    nan = float("nan")
+    # Made-up rows: list_price mirrors price (NaN and NULL count as the same gap), note is
+    # always empty, category repeats series_code, and the last row repeats the first.
+    rows = [
+        (1, 1, 0, "A", "2024-01-01", "A", 1.0, 2.0, 2.0, 1, None, True, None),
+        (2, 1, 1, "B", "2024-01-02", "B", 2.0, nan, None, 2, None, False, None),
+        (3, 1, 2, "C", "01/03/2024", "C", None, 3.0, 3.0, 3, None, None, None),
+        (4, 1, 3, "A", "2024-01-01", "A", 1.0, 2.0, 2.0, 1, None, True, None),
+    ]
+    run = validation.validation_run(_obs(spark, rows)).collect()[0]
+    assert run.total_rows == 4 and run.duplicate_rows == 1
+    assert run.empty_columns == ["discount", "note"]
+    assert run.missing_columns == ["sales", "price", "list_price", "discount", "promo", "note"]
+    assert run.date_columns == ["obs_date"]
+    # Twin sets: (series_code, category), (price, list_price), (discount, note are different types).
+    assert run.twin_groups == 2 and run.score == round((10 - 2 - 2) * 10.0, 1)
+    issues = validation.validation_issues(_obs(spark, rows)).orderBy("seq").collect()
+    messages = [r.message for r in issues]
+    assert "Duplicate columns detected: series_code, category" in messages
+    assert "Duplicate columns detected: price, list_price" in messages
+    assert "Column 'price' has 1 missing values (25.0%)" in messages
+    assert [r.type for r in issues][-4:] == ["recommendation"] * 4
