@@ -292,3 +292,19 @@ def test_validation_findings_on_hand_built_rows(spark):
     assert "Duplicate columns detected: price, list_price" in messages
     assert "Column 'price' has 1 missing values (25.0%)" in messages
     assert [r.type for r in issues][-4:] == ["recommendation"] * 4
+
+
+def test_catalog_second_page(spark):
+    from profcast.operators import reports
+
+    # Made-up catalog: user 5 has 45 datasets uploaded one day apart, user 6 has 3.
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, 5, "f{}.csv".format(i), "p", 10, 1, base + dt.timedelta(days=i)) for i in range(45)]
+    rows += [(100 + i, 6, "g{}.csv".format(i), "p", 10, 1, base) for i in range(3)]
+    datasets = spark.createDataFrame(rows, "dataset_id long, user_id long, file_name string, file_path string, "
+                                           "file_size long, workflow_step int, upload_date timestamp")
+    page2 = reports.catalog_page(datasets, page=2, per_page=20).orderBy("user_id", "pos").collect()
+    assert [(r.user_id, r.pos, r.dataset_id) for r in page2] == [(5, 21 + k, 24 - k) for k in range(20)]
+    assert all(r.total == 45 for r in page2)
+    page1 = {r.dataset_id for r in reports.catalog_page(datasets).where("user_id = 6").collect()}
+    assert page1 == {100, 101, 102}
