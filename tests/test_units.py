@@ -308,3 +308,30 @@ def test_catalog_second_page(spark):
     assert all(r.total == 45 for r in page2)
     page1 = {r.dataset_id for r in reports.catalog_page(datasets).where("user_id = 6").collect()}
     assert page1 == {100, 101, 102}
+
+
+def test_payload_types_and_quarantine(spark):
+    from profcast.operators import reports
+
+    # Made-up report documents covering each field rule.
+    docs = [
+        (1, '{"total_rows": 10, "duplicate_rows": 2, "missing_values": [{"column": "a", "count": 3}, {"count": 4}], '
+            '"empty_columns": ["x"], "model_name": "", "rmse": 1}'),
+        (2, '{"total_rows": "10", "duplicate_rows": 2.0, "missing_values": [], "empty_columns": [1, 2], '
+            '"model_name": 5, "rmse": "1.5", "forecast_horizon": 30}'),
+        (3, '{}'),
+        (4, '{"total_rows": 10'),
+    ]
+    df = spark.createDataFrame(
+        [(i, 7, " Validation ", "Completed", None, dt.datetime(2024, 1, 1), p) for i, p in docs],
+        "report_id long, dataset_id long, kind string, status string, mode string, created_at timestamp, payload string",
+    )
+    good, bad = reports.report_payload_parse(df)
+    got = {r.report_id: r for r in good.collect()}
+    assert set(got) == {1, 2, 3} and [r.report_id for r in bad.collect()] == [4]
+    assert (got[1].total_rows, got[1].duplicate_rows, got[1].missing_total) == (10, 2, 7)
+    assert (got[1].empty_columns, got[1].model_name, got[1].rmse) == (["x"], "", 1.0)
+    assert (got[2].total_rows, got[2].duplicate_rows, got[2].missing_total) == (None, None, 0)
+    assert (got[2].empty_columns, got[2].model_name, got[2].rmse, got[2].forecast_horizon) == (None, None, None, 30)
+    assert (got[3].missing_total, got[3].empty_columns) == (None, [])
+    assert (got[1].kind, got[1].status) == ("validation", "completed")
