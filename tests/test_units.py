@@ -335,3 +335,20 @@ def test_payload_types_and_quarantine(spark):
     assert (got[2].empty_columns, got[2].model_name, got[2].rmse, got[2].forecast_horizon) == (None, None, None, 30)
     assert (got[3].missing_total, got[3].empty_columns) == (None, [])
     assert (got[1].kind, got[1].status) == ("validation", "completed")
+
+
+def test_fill_report_counts_unfillable_gaps(spark):
+    from profcast.operators import prep
+
+    # Made-up rows: sales missing first and last, price missing in the middle, discount
+    # missing everywhere; the other data columns are complete.
+    rows = [
+        (1, 1, 0, "S", "2024-01-01", "A", None, 1.0, 1.0, 1, None, True, "n"),
+        (2, 1, 1, "S", "2024-01-02", "A", 5.0, None, 1.0, 1, None, True, "n"),
+        (3, 1, 2, "S", "2024-01-03", "A", float("nan"), 2.0, 1.0, 1, None, True, "n"),
+    ]
+    got = {r.method: (r.before, r.after, r.removed) for r in prep.fill_report(_obs(spark, rows)).collect()}
+    assert got == {
+        "drop": (6, 0, 6), "mean": (6, 3, 3), "median": (6, 3, 3), "mode": (6, 3, 3),
+        "ffill": (6, 4, 2), "bfill": (6, 4, 2),
+    }
