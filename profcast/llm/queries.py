@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profcast.llm import decontaminate, packing, pages, quality, secrets, sharding, urls
+from profcast.llm import decontaminate, near_duplicates, packing, pages, quality, secrets, sharding, urls
 from profcast.sources.tables import read_table
 
 SHARDS = 16
@@ -37,6 +37,12 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the least id among its near duplicates."""
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return classes.select("doc_id", "class_id")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard, slot and size, and its shard after adding one more."""
     text = F.coalesce("text", F.lit(""))
