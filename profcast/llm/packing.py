@@ -12,6 +12,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -26,33 +27,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_tokenizer(model: str, most_kept: int = 400_000) -> Callable[[str], bytes]:
+def byte_tokenizer(model: str) -> Callable[[str], bytes]:
     """A function from text to ids (little-endian unsigned 32-bit) for the byte-level
     tokenizer whose JSON is ``model``.
 
-    Ids of parts already seen are kept, so most of a text needs no merging.  Texts holding
-    the string of a special token go to the tokenizer whole."""
-    import regex
+    Its vocabulary runs in the faster of two libraries; texts that hold the string of a
+    special token go to the tokenizer itself, which turns that into one id."""
+    import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    parts_of = regex.compile(PIECES).findall
-    as_bytes = lambda ids: b"".join(i.to_bytes(4, "little") for i in ids)
-
-    class Known(dict):
-        def __missing__(self, part: str) -> bytes:
-            self[part] = ids = as_bytes(tokenizer.encode(part, add_special_tokens=False).ids)
-            return ids
-
-    known = Known()
+    # Vocabularies write printable bytes as themselves and the others as U+0100 onward.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    bytes_of = {chr(b): b for b in printable}
+    bytes_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    ranks = {bytes(map(bytes_of.get, t)): i for t, i in tokenizer.get_vocab(with_added_tokens=False).items() if t not in special}
+    encoding = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> bytes:
         if any(s in text for s in special):
-            return as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(known) > most_kept:
-            known.clear()
-        return b"".join(map(known.__getitem__, parts_of(text)))
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     return encode
 
