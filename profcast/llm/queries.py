@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profcast.llm import decontaminate, near_duplicates, packing, pages, quality, secrets, sharding, urls
+from profcast.llm import decontaminate, language_model, near_duplicates, packing, pages, quality, repeats, secrets, sharding, urls
 from profcast.sources.tables import read_table
 
 SHARDS = 16
@@ -107,3 +107,16 @@ def tokenizer_model(folder: str | None = None, name: str = TOKENIZER) -> str:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in training sequences of 2,048 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_model())
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability; a seventh of the documents is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % 7 == 2
+    scored = language_model.score_documents(read_table(spark, tables_dir, "documents"), held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
