@@ -25,9 +25,9 @@ from profcast.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK = 2 << 20
+_CHUNK = 1 << 20
 #: Bytes of text that share the entries of one block.
-_BLOCK = 24 << 20
+_BLOCK = 16 << 20
 #: Symbols: all bytes but the one that stands before a text; 0xFF, in no text, ends it.
 _BEFORE, _END, _SYMBOLS = 0xFE, 0xFF, 255
 
@@ -48,14 +48,20 @@ def word_tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 def byte_grams(data: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of every symbol with the ``order`` before it, the symbol lowest."""
     lengths = np.diff(ends)
-    row = np.repeat(np.arange(len(lengths)), lengths + order + 1)
+    row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + order + 1)
     symbols = np.full(len(row), _BEFORE, np.uint8)
-    symbols[np.arange(len(data)) + (np.repeat(np.arange(len(lengths)), lengths) + 1) * order + np.repeat(np.arange(len(lengths)), lengths)] = data
-    symbols[np.cumsum(lengths + order + 1) - 1] = _END
+    last = np.cumsum(lengths + order + 1) - 1
+    own = np.ones(len(row), bool)
+    own[last] = False
+    for back in range(order):
+        own[last - lengths - order + back] = False
+    symbols[own] = data
+    symbols[last] = _END
     size = max(0, len(symbols) - order)
     keys = np.zeros(size, np.uint64)
     for back in range(order, -1, -1):
-        keys = keys << np.uint64(8) | symbols[order - back : order - back + size].astype(np.uint64)
+        keys <<= np.uint64(8)
+        keys |= symbols[order - back : order - back + size]
     whole = row[:size] == row[order:]
     return row[order:][whole], keys[whole]
 
