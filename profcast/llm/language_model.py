@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK = 1 << 20
 #: Bytes of text that share the entries of one block.
-_BLOCK = 16 << 20
+_BLOCK = 64 << 20
 #: Symbols: all bytes but the one that stands before a text; 0xFF, in no text, ends it.
 _BEFORE, _END, _SYMBOLS = 0xFE, 0xFF, 255
 
@@ -149,53 +149,61 @@ def gram_probabilities(grams: DataFrame, order: int) -> DataFrame:
     return lower.select(F.col("_key").alias("key"), F.log10(chance).alias("value"))
 
 
-def _answers(blocks: DataFrame, name: str, values: DataFrame) -> DataFrame:
-    """Per block the ``values`` (key, value) of its keys in column ``name``."""
+def _answers(blocks: DataFrame, name: str, part: int, values: DataFrame) -> DataFrame:
+    """The ``values`` (key, value) that each block asks for in column ``name``."""
     wanted = blocks.select("block", F.explode(name).alias("key"))
-    return wanted.join(values, "key").groupBy("block").agg(F.collect_list(F.struct("key", "value")).alias(name + "_known"))
+    return wanted.join(values, "key").select("block", F.lit(part).alias("part"), "key", F.col("value").cast("double"))
+
+
+def _score(rows: DataFrame, order: int, kind: str, total: int, distinct: int) -> DataFrame:
+    """Scores the texts of each block (part 2), which follow its words (0) and grams (1)."""
+    base = float(np.log10(total + distinct + 1))
+
+    def look_up(keys: np.ndarray, entries: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        codes, own = pd.factorize(keys)
+        return entries[1][np.searchsorted(entries[0], own)][codes]
+
+    def scored(texts: pa.RecordBatch, entries: list) -> Iterator[pa.RecordBatch]:
+        ids, held, packed, size = texts.column(4).flatten()
+        at, sizes = 0, size.to_numpy()
+        while at < len(sizes):
+            until = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), _CHUNK, "right")))
+            raw = [pa.decompress(packed[k].as_py(), int(sizes[k]), "zstd", asbytes=True) if sizes[k] else b"" for k in range(at, until)]
+            data, ends, count = np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum(sizes[at:until])), until - at
+            of_row = lambda rows, values: np.bincount(rows, weights=values, minlength=count)
+            word_rows, words = word_tokens(data, ends)
+            times, tokens = look_up(words, entries[0]), np.bincount(word_rows, minlength=count)
+            gram_rows, grams = byte_grams(data, ends, order)
+            columns = [
+                ids.slice(at, count), held.slice(at, count), pa.array(tokens, pa.int64()),
+                pa.array(of_row(word_rows, times > 0).astype(np.int64)),
+                pa.array(of_row(word_rows, np.log10(times + 1.0)) - tokens * base),
+                pa.array(of_row(gram_rows, look_up(grams, entries[1]))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+            at = until
 
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return np.bincount(rows, weights=values, minlength=count)
-
-
-def _score(blocks: DataFrame, order: int, kind: str, total: int, distinct: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = np.log10(total + distinct + 1)
-
-        def table(entries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            keys = entries.field("key").to_numpy().view(np.uint64)
-            order_of = np.argsort(keys)
-            return keys[order_of], entries.field("value").to_numpy()[order_of]
-
-        def look_up(keys: np.ndarray, entries: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-            codes, own = pd.factorize(keys)
-            return entries[1][np.searchsorted(entries[0], own)][codes]
-
+        block, gathered, entries = None, ([], []), []
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, held, packed, size, words, grams = (batch.column(c).slice(i, 1).flatten() for c in range(6))
-                seen, chances = table(words), table(grams)
-                at, sizes = 0, size.to_numpy()
-                while at < len(sizes):
-                    until = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), _CHUNK, "right")))
-                    texts = [pa.decompress(packed[k].as_py(), int(sizes[k]), "zstd", asbytes=True) if sizes[k] else b"" for k in range(at, until)]
-                    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum(sizes[at:until]))
-                    count = until - at
-                    rows, keys = word_tokens(data, ends)
-                    times = look_up(keys, seen)
-                    tokens = np.bincount(rows, minlength=count)
-                    gram_rows, gram_keys = byte_grams(data, ends, order)
-                    columns = [
-                        ids.slice(at, count), held.slice(at, count), pa.array(tokens, pa.int64()),
-                        pa.array(_sum_by_row(rows, times > 0, count).astype(np.int64)),
-                        pa.array(_sum_by_row(rows, np.log10(times + 1.0), count) - tokens * base),
-                        pa.array(_sum_by_row(gram_rows, look_up(gram_keys, chances), count)),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-                    at = until
-
-    return blocks.select("doc_id", "held_out", "packed", "size", "words_known", "grams_known").mapInArrow(
+            blocks, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (parts[1:] != parts[:-1])) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(blocks)]):
+                if blocks[start] != block:
+                    block, gathered, entries = blocks[start], ([], []), []
+                piece = batch.slice(start, end - start)
+                if parts[start] < 2:
+                    gathered[parts[start]].append((piece.column(2).to_numpy().view(np.uint64), piece.column(3).to_numpy()))
+                    continue
+                if not entries:
+                    for pairs in gathered:
+                        keys, values = (np.concatenate(c) for c in zip(*pairs))
+                        ranks = np.argsort(keys)
+                        entries.append((keys[ranks], values[ranks]))
+                        pairs.clear()
+                yield from scored(piece, entries)
+
+    return rows.repartition("block").sortWithinPartitions("block", "part").mapInArrow(
         run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -214,7 +222,11 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
         "key", "seen").groupBy("key").agg(F.sum("seen").alias("seen"))
     words, grams = materialize(seen("words")), materialize(seen("grams"))
     total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
-    answered = blocks.join(_answers(blocks, "words", words.select("key", F.col("seen").alias("value"))), "block").join(
-        _answers(blocks, "grams", gram_probabilities(grams, order)), "block")
-    scored = _score(answered, order, dict(rows.dtypes)["doc_id"], total, distinct)
+    kind = dict(rows.dtypes)["doc_id"]
+    texts = blocks.select("block", F.explode(F.arrays_zip("doc_id", "held_out", "packed", "size")).alias("doc"))
+    entries = _answers(blocks, "words", 0, words.select("key", F.col("seen").alias("value"))).union(
+        _answers(blocks, "grams", 1, gram_probabilities(grams, order)))
+    parts = entries.withColumn("doc", F.lit(None).cast(texts.schema["doc"].dataType)).unionByName(
+        texts.withColumn("part", F.lit(2)), allowMissingColumns=True)
+    scored = _score(parts, order, kind, total, distinct)
     return scored.withColumn("train_tokens", F.lit(total).cast("long")).withColumnRenamed("doc_id", doc_id)
