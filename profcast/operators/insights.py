@@ -196,8 +196,7 @@ def manual_eda(
 ) -> DataFrame:
     """Only the selected statistics, analyses and charts of one dataset.
 
-    The dataset filter is applied before anything else so the Parquet scan reads only
-    that dataset's row groups.  Seasonality is accepted but only noted, as the service
+    Without a ``dataset_id`` the dataset with the most rows is taken.  Seasonality is accepted but only noted, as the service
     never computed it.
     """
     stats = statistics if statistics is not None else ["mean", "median", "std"]

@@ -400,8 +400,8 @@ def compare_insights(model_runs: DataFrame, points: DataFrame) -> DataFrame:
     """Rule-based insight lines per job about its model comparison.
 
     Rules: no model succeeded; the best model; the family with most successes; RMSE
-    spread (coefficient of variation below 0.1 = consistent, above 0.5 = widely
-    varying); direction of the best forecast; the fastest model; models with negative
+    spread (largest less least, over the mean: below 0.1 = consistent, above 0.5 =
+    widely varying); direction of the best forecast; the fastest model; models with negative
     R²; mean R² above 0.9.
     """
     c = model_comparison(model_runs, points).join(model_runs.select("run_id", "fit_seconds"), "run_id")
@@ -411,7 +411,7 @@ def compare_insights(model_runs: DataFrame, points: DataFrame) -> DataFrame:
         F.min_by("model", "rank").alias("best"),
         F.min("rmse").alias("best_rmse"),
         F.avg("rmse").alias("mean_rmse"),
-        F.stddev_pop("rmse").alias("sd_rmse"),
+        (F.max("rmse") - F.min("rmse")).alias("rmse_range"),
         F.min_by("model", F.when(F.col("fit_seconds").isNotNull(), F.struct("fit_seconds", "rank"))).alias("fastest"),
         F.min("fit_seconds").alias("fastest_s"),
         F.sum((F.col("r2") < 0).cast("int")).alias("neg_r2"),
@@ -423,14 +423,14 @@ def compare_insights(model_runs: DataFrame, points: DataFrame) -> DataFrame:
     trend = forecast_trend(model_runs, points)
     jobs = model_runs.select("job_id").distinct()
     j = jobs.join(agg, "job_id", "left").join(fam, "job_id", "left").join(trend, "job_id", "left")
-    cv = F.try_divide(F.col("sd_rmse"), F.col("mean_rmse"))
+    spread = F.try_divide(F.col("rmse_range"), F.col("mean_rmse"))
     lines = F.filter(
         F.array(
             F.when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit("No model completed successfully; check the data and settings.")),
             F.when(F.col("best").isNotNull(), F.format_string("%s achieved the lowest RMSE (%s).", F.col("best"), fixed_decimals(F.col("best_rmse"), 4))),
             F.when(F.col("family").isNotNull(), F.format_string("%s models make up %d of %d successful models.", F.col("family"), F.col("family_n"), F.col("n"))),
-            F.when((F.col("n") >= 2) & (cv < 0.1), F.lit("Model errors are consistent: RMSE varies little between models.")),
-            F.when((F.col("n") >= 2) & (cv > 0.5), F.lit("Model errors vary widely: the choice of model matters.")),
+            F.when((F.col("n") >= 2) & (spread < 0.1), F.lit("Model errors are consistent: RMSE varies little between models.")),
+            F.when((F.col("n") >= 2) & (spread > 0.5), F.lit("Model errors vary widely: the choice of model matters.")),
             F.when(F.col("trend").isin("upward", "downward"), F.format_string("The best forecast trends %s (%s%%).", F.col("trend"), fixed_decimals(F.col("growth_pct"), 2))),
             F.when(F.col("fastest").isNotNull(), F.format_string("%s trained fastest (%ss).", F.col("fastest"), fixed_decimals(F.col("fastest_s"), 2))),
             F.when(F.col("neg_r2") > 0, F.format_string("%d model(s) have negative R², worse than predicting the mean.", F.col("neg_r2"))),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from profcast.functions.columns import DATA_COLUMNS, NUMERIC_COLUMNS
 from profcast.operators import insights, profile
 from profcast.session import use_utc
-from profcast.sources.tables import observations
+from profcast.sources.tables import dataset_observations, observations
 
 
 def _obs(spark: SparkSession, tables_dir: str, columns: list[str] | None = None, shared: bool = True) -> DataFrame:
@@ -135,7 +135,7 @@ def manual_eda(
     median and standard deviation, the missing-value and correlation analyses and the
     histogram chart.
     """
-    obs = _obs(spark, tables_dir)
+    obs = dataset_observations(use_utc(spark), tables_dir, dataset_id=dataset_id)
     return insights.manual_eda(obs, dataset_id, statistics, analyses, charts)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from profcast.functions.columns import DATA_COLUMNS, NUMERIC_COLUMNS
 from profcast.operators import prep
 from profcast.session import use_utc
-from profcast.sources.tables import observations
+from profcast.sources.tables import dataset_observations, observations
 
 
 def _obs(spark: SparkSession, tables_dir: str, columns: list[str], shared: bool = True) -> DataFrame:
@@ -91,14 +91,7 @@ def manual_preprocess(
 ) -> DataFrame:
     """One dataset cleaned with the chosen fill, outlier, encoding, scaling and date
     options, in that fixed order.  Without a ``dataset_id`` the busiest dataset is used."""
-    from pyspark.sql import functions as F
-
-    obs = _obs(spark, tables_dir, ALL)
-    if dataset_id is None:
-        top = obs.groupBy("dataset_id").count().orderBy(F.col("count").desc(), "dataset_id").limit(1)
-        obs = obs.join(top.select("dataset_id"), "dataset_id", "left_semi")
-    else:
-        obs = obs.where(F.col("dataset_id") == dataset_id)
+    obs = dataset_observations(use_utc(spark), tables_dir, ALL, dataset_id)
     return prep.preprocess(obs, fill, outliers, encoding, scaling, date_features)
 
 

@@ -32,9 +32,10 @@ def _next_ids(rows: DataFrame, existing: DataFrame, id_col: str, order: list[str
 
 
 def write_partitioned(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
-    """Writes ``df`` partitioned by ``key``, replacing only the partitions it contains."""
+    """Writes ``df`` partitioned by ``key``, replacing only the partitions it contains.
+    A key with many rows is written by several tasks."""
     (
-        df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", F.col(key)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(key).format(fmt).save(path)
     )
 

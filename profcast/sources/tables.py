@@ -51,3 +51,18 @@ def observations(
     """
     unique = unique_observations(read_table(spark, tables_dir, "observations"), columns)
     return materialize(unique) if shared else unique
+
+
+def dataset_observations(
+    spark: SparkSession, tables_dir: str, columns: list[str] | None = None, dataset_id: int | None = None
+) -> DataFrame:
+    """Deduplicated observations of one dataset, by default the one with the most.
+
+    The choice reads two columns; the filter reaches the Parquet scan, so only the chosen
+    dataset is deduplicated and written."""
+    table = read_table(spark, tables_dir, "observations")
+    if dataset_id is None:
+        sizes = table.groupBy("dataset_id").agg(F.count_distinct("obs_id").alias("n"))
+        largest = sizes.orderBy(F.col("n").desc(), "dataset_id").first()
+        dataset_id = largest["dataset_id"] if largest else None
+    return materialize(unique_observations(table.where(F.col("dataset_id") == F.lit(dataset_id)), columns))

@@ -86,7 +86,7 @@ def observation_updates(stream: DataFrame) -> DataFrame:
     """Running state per ``obs_id``: its earliest delivery and all delivery times."""
     return stream.groupBy("obs_id").agg(
         F.min_by(F.struct(*OBS_COLUMNS, "ingested_at"), "ingested_at").alias("first"),
-        F.collect_set("ingested_at").alias("deliveries"),
+        F.collect_list("ingested_at").alias("deliveries"),
     )
 
 
@@ -102,10 +102,9 @@ def clean_observations(spark: SparkSession, run_folder: str) -> DataFrame:
 
 
 def quarantined_deliveries(spark: SparkSession, run_folder: str) -> DataFrame:
-    """Repeated deliveries: every delivery time of an observation except its first."""
+    """Repeated deliveries: all of an observation but its first, exact copies included."""
     v = _latest(spark, os.path.join(run_folder, "observations"), ["obs_id"])
-    rep = v.select("obs_id", F.col("first.ingested_at").alias("_first"), F.explode("deliveries").alias("ingested_at"))
-    return rep.where(F.col("ingested_at") != F.col("_first")).select(
+    return v.select("obs_id", F.posexplode(F.array_sort("deliveries")).alias("_at", "ingested_at")).where("_at > 0").select(
         "obs_id", "ingested_at", F.lit("repeated delivery").alias("reason")
     )
 

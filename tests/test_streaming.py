@@ -56,8 +56,7 @@ def test_observation_stream_matches_batch(spark, tables_small, stream_dir, parts
     assert_same_rows(got, want[list(got.columns)], ["dataset_id", "series_code", "arrival_day"], tol=1e-9)
     quarantine = jobs.quarantined_deliveries(spark, run).toPandas()
     raw = pd.read_parquet(os.path.join(tables_small, "observations.parquet"))
-    repeated = raw.groupby("obs_id")["ingested_at"].nunique().sub(1).sum()
-    assert len(quarantine) == repeated
+    assert len(quarantine) == len(raw) - raw["obs_id"].nunique()
 
 
 @pytest.mark.parametrize("parts", [1, 9])

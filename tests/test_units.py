@@ -55,8 +55,9 @@ def test_epoch_columns(spark):
     def frame(values):
         return [(i, 1, i, "S", None, None, float(v), None, None, None, None, None, None) for i, v in enumerate(values)]
 
-    for values, expected in (([1704067200, 1704153600, 1704240000], "sales"),
-                             ([1704067200000, 1704153600000, 1704240000000], "sales"), ([1, 2, 3, 4, 5], None)):
+    # Six-hourly readings from 15 March 2023 on, in seconds and milliseconds, and plain amounts.
+    readings = [1678838400 + 21600 * k for k in range(7)]
+    for values, expected in ((readings, "sales"), ([1000 * v for v in readings], "sales"), ([310, 42, 77, 1500], None)):
         got = series.detect_date_column(_obs(spark, frame(values))).collect()[0]
         assert got.date_column == expected
 
@@ -74,7 +75,7 @@ def _runs(spark, preds, status="success"):
         "run_id long, job_id long, dataset_id long, series_code string, model_name string, status string, "
         "error_message string, fit_seconds double, horizon int, params map<string,string>, created_at timestamp",
     )
-    y = [1.0, 2.0, 3.0, 4.0, 5.0]
+    y = [12.0, 9.0, 15.0, 20.0, 14.0]
     pts = spark.createDataFrame(
         [(i + 1, "test", s + 1, None, s, y[s], p[s]) for i, (_, p) in enumerate(preds) for s in range(5)],
         "run_id long, split string, step int, period_at timestamp, period_index long, actual double, predicted double",
@@ -83,17 +84,26 @@ def _runs(spark, preds, status="success"):
 
 
 def test_metrics_and_perfect_prediction(spark):
-    runs, pts = _runs(spark, [("ARIMA", [1.1, 2.0, 2.9, 4.1, 5.0]), ("SARIMA", [1.0, 2.0, 3.0, 4.0, 5.0])])
+    runs, pts = _runs(spark, [("ARIMA", [13.0, 9.0, 13.0, 21.0, 14.0]), ("SARIMA", [12.0, 9.0, 15.0, 20.0, 14.0])])
     got = {r.model: r for r in scoring.model_comparison(runs, pts).collect()}
-    e = np.array([-0.1, 0, 0.1, -0.1, 0])
-    assert math.isclose(got["ARIMA"].mae, round(np.abs(e).mean(), 4))
-    assert math.isclose(got["ARIMA"].rmse, round(math.sqrt((e ** 2).mean()), 4))
+    # Errors 1, 0, 2, 1, 0: mean 4/5, mean square 6/5; squared deviations of the actuals sum to 66.
+    assert (got["ARIMA"].mae, got["ARIMA"].rmse, got["ARIMA"].r2) == (0.8, 1.0954, 0.9091)
     assert (got["SARIMA"].mae, got["SARIMA"].rmse, got["SARIMA"].r2) == (0.0, 0.0, 1.0)
     assert got["SARIMA"].rank == 1 and got["ARIMA"].rank == 2
 
 
+def test_insights_on_the_spread_of_errors(spark):
+    exact = [12.0, 9.0, 15.0, 20.0, 14.0]
+    off = lambda by: [v + by for v in exact]
+    # The spread is (largest - least) / mean of the errors 1.0, 1.05 and 1.0, 1.2, 1.8.
+    for errors, told in (((1.0, 1.05), "consistent"), ((1.0, 1.2, 1.8), "vary widely"), ((1.0, 1.3), None)):
+        names = ("ARIMA", "SARIMA", "LinearRegression")
+        lines = [r.insight for r in scoring.compare_insights(*_runs(spark, [(n, off(e)) for n, e in zip(names, errors)])).collect()]
+        assert [t for t in ("consistent", "vary widely") if any(t in line for line in lines)] == ([told] if told else [])
+
+
 def test_ranking_tie_breaks_and_categories(spark):
-    same = [1.5, 2.5, 3.5, 4.5, 5.5]
+    same = [11.0, 11.0, 14.0, 18.0, 17.0]
     runs, pts = _runs(spark, [(" xgboost", same), ("LinearRegression", same), ("arima", same), ("Prophet", same)])
     got = scoring.model_comparison(runs, pts).orderBy("rank").collect()
     assert [r.model for r in got] == ["ARIMA", "LinearRegression", "XGBoost", "Prophet"]
@@ -123,8 +133,10 @@ def test_short_series_reported_not_dropped(spark):
 def _synthetic(spark, n=200, seed=42):
     rng = np.random.default_rng(seed)
     i = np.arange(n)
-    value = 50 + 10 * i / n + 2 * np.sin(2 * np.pi * i / 30) + rng.normal(0, 0.5, n)
-    start = dt.datetime(2020, 1, 1)
+    # A falling level with small shocks and a pattern of twelve steps, the models' season.
+    season = np.array([0.0, 1.0, 3.0, 5.0, 4.0, 2.0, 1.0, -1.0, -3.0, -5.0, -4.0, -3.0])
+    value = 140 - 30 * i / n + season[i % 12] + rng.uniform(-1, 1, n)
+    start = dt.datetime(2019, 5, 6)
     rows = [(int(k), 1, int(k), "S", (start + dt.timedelta(days=int(k))).strftime("%Y-%m-%d"), "A", float(v),
              float(rng.normal(5, 2)), None, int(rng.integers(1, 9)), None, None, None) for k, v in zip(i, value)]
     return _obs(spark, rows), value
@@ -145,7 +157,7 @@ def test_models_beat_the_training_mean_on_held_out_points(spark, model):
 
 
 def test_row_index_fallback(spark):
-    values = [10, 12, 15, 14, 18, 20, 22, 25, 24, 28]
+    values = [31, 27, 35, 40, 33, 44, 38, 49, 46, 52, 47]
     rows = [(i, 1, i, "S", None, None, float(v), None, None, None, None, None, None) for i, v in enumerate(values)]
     pts = forecast.split_points(_obs(spark, rows), dated=False)
     pred, status = forecast.run_models(pts, ["ExponentialSmoothing", "LSTM"], horizon=7)
