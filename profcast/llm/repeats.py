@@ -5,7 +5,9 @@ is its anchor; equal passages have equal anchors, so only runs of passages aroun
 that occur twice matter.  Runs that occur whole elsewhere are repeated throughout.  The
 others, at the edges of copies, are resolved by backward extension: starting from all
 suffixes as one interval, each round prepends a block of text and splits the intervals of
-the Burrows-Wheeler order, drops those of a single suffix and stops at ``length``.
+the Burrows-Wheeler order, drops those of a single suffix and stops at ``length``.  Runs
+that crowd around one anchor, such as a notice in countless different texts, are too many
+for one task: their passages are counted by hash, which combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -161,6 +163,24 @@ def _resolve(texts: DataFrame, length: int) -> DataFrame:
     return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row long, start int, count int")
 
 
+def _passages(texts: DataFrame, length: int) -> DataFrame:
+    """Every passage of the runs: row, start, anchor and the hash of its text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, begins, anchors = (batch.column(i).to_numpy() for i in (0, 1, 3))
+            for first, data, ends in byte_chunks(batch.column(4), _CHUNK // 8):
+                at = np.arange(len(data) - length + 1)
+                of = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[: len(at)]
+                whole = at + length <= ends[of + 1]
+                at, of, hashes = at[whole], of[whole], mix(Substrings(data).every(length))[whole]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows[first + of]), pa.array((begins[first + of] + at - ends[of]).astype(np.int32)),
+                     pa.array(anchors[first + of]), pa.array(hashes.view(np.int64))], ["row", "start", "anchor", "passage"])
+
+    return texts.mapInArrow(run, "row long, start int, anchor long, passage long")
+
+
 def _without_repeats(found: DataFrame, length: int) -> DataFrame:
     kind = dict(found.dtypes)["doc_id"]
 
@@ -187,13 +207,15 @@ def _without_repeats(found: DataFrame, length: int) -> DataFrame:
         run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, anchor: int = 64) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, anchor: int = 64,
+                   crowd: int = 20_000) -> DataFrame:
     """Every row of ``docs`` without the bytes of strings of ``length`` bytes that also
     start elsewhere, in another row or the same one: ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining bytes.
 
     All copies go, the first too, so repeated rows of ``length`` bytes or more are left
-    empty.  Null texts are empty; shorter texts stay whole."""
+    empty.  Null texts are empty; shorter texts stay whole.  Anchors with more than
+    ``crowd`` different runs are resolved by counting passages; the result is the same."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     outlines = materialize(_outline(rows, length, anchor))
@@ -204,8 +226,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.count("*").alias("n"), F.first("row").alias("row"), F.first("start").alias("start"), F.first("count").alias("count"))
     contents = materialize(contents)
     copied = runs.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("row", "start", "count")
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("k"), F.min("n").alias("least")).where("k > 1 and least = 1")
-    edges = contents.join(mixed, "anchor", "left_semi").join(outlines.select("row", "packed", "n_bytes"), "row")
-    hits = copied.union(_resolve(_run_texts(edges, length), length)).groupBy("row").agg(
+    mixed = materialize(contents.groupBy("anchor").agg(F.count("*").alias("k"), F.min("n").alias("least")).where("k > 1 and least = 1"))
+    packed = outlines.select("row", "packed", "n_bytes")
+    texts_at = lambda anchors: _run_texts(contents.join(anchors, "anchor", "left_semi").join(packed, "row"), length)
+    hits = copied.union(_resolve(texts_at(mixed.where(F.col("k") <= crowd)), length))
+    crowded = mixed.where(F.col("k") > crowd)
+    if not crowded.isEmpty():
+        passages = materialize(_passages(texts_at(crowded), length))
+        shared = passages.groupBy("anchor", "passage").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "passage")
+        hits = hits.union(passages.join(shared, ["anchor", "passage"]).select("row", "start", F.lit(1).alias("count")))
+    hits = hits.groupBy("row").agg(
         F.collect_list(F.struct("start", "count")).alias("hits"))
     return _without_repeats(outlines.join(hits, "row", "left"), length).withColumnRenamed("doc_id", doc_id)

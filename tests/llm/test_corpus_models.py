@@ -27,14 +27,15 @@ def made_up():
     return texts + [None, "", "x" * 60, texts[0], texts[0], "a", "a b", None]
 
 
-def test_repeats_equal_brute_force(spark, made_up):
+@pytest.mark.parametrize("crowd", [20_000, 1])
+def test_repeats_equal_brute_force(spark, made_up, crowd):
     length, rows = 20, [(t or "").encode() for t in made_up]
     times = Counter(t[i : i + length] for t in rows for i in range(len(t) - length + 1))
     want = Counter()
     for i, text in enumerate(rows):
         gone = {k for s in range(len(text) - length + 1) if times[text[s : s + length]] > 1 for k in range(s, s + length)}
         want[i % 290, len(text), len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(text) if k not in gone)] += 1
-    found = repeats.remove_repeats(texts_frame(spark, made_up), length=length, anchor=8)
+    found = repeats.remove_repeats(texts_frame(spark, made_up), length=length, anchor=8, crowd=crowd)
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()) == want
     assert repeats.remove_repeats(texts_frame(spark, made_up).where("false")).count() == 0
 
