@@ -90,7 +90,12 @@ def run_metrics(points: DataFrame) -> DataFrame:
         & F.col("actual").isNotNull() & ~F.isnan("actual")
         & F.col("predicted").isNotNull() & ~F.isnan("predicted")
     )
-    p = points.where(ok).select("run_id", F.col("actual").alias("y"), F.col("predicted").alias("p"))
+    return _metrics(points.where(ok)).drop("pairs")
+
+
+def _metrics(pairs: DataFrame) -> DataFrame:
+    """The measures of :func:`run_metrics` and the number of ``pairs`` per run."""
+    p = pairs.select("run_id", F.col("actual").alias("y"), F.col("predicted").alias("p"))
     e = F.col("y") - F.col("p")
     g = p.groupBy("run_id").agg(
         F.count("*").alias("pairs"),
@@ -104,7 +109,7 @@ def run_metrics(points: DataFrame) -> DataFrame:
         1 - F.col("sse") / F.col("sst")
     )
     return g.select(
-        "run_id",
+        "run_id", "pairs",
         F.round("mae", 4).alias("mae"),
         F.round(F.sqrt("mse"), 4).alias("rmse"),
         F.round(F.col("mape") * 100, 4).alias("mape"),
@@ -494,3 +499,20 @@ def write_report_csv(lines: DataFrame, folder: str) -> None:
     lines.repartition("dataset_id").sortWithinPartitions("dataset_id", "line_no").select("dataset_id", "line").write.mode(
         "overwrite"
     ).partitionBy("dataset_id").text(folder)
+
+
+def forecast_monitor(model_runs: DataFrame, points: DataFrame, observed: DataFrame) -> DataFrame:
+    """The error of each job's stored forecast against what was observed since.
+
+    ``observed`` holds dated values (series keys, ``t``, ``y``).  Each value at the time of
+    a forecast of its series makes a pair; jobs without pairs have NULL errors.  The error
+    on the test points stands beside them as ``test_rmse``.
+    """
+    best = best_runs(model_runs, points).select("job_id", "run_id", "model", "dataset_id", "series_code", F.col("rmse").alias("test_rmse"))
+    stored = forecast_output(model_runs, points).where(F.col("period_at").isNotNull() & F.col("forecast").isNotNull() & ~F.isnan("forecast"))
+    due = stored.select("run_id", F.col("period_at").alias("t"), F.col("forecast").alias("predicted")).join(
+        best.select("run_id", "dataset_id", "series_code"), "run_id")
+    pairs = due.join(observed.select("dataset_id", "series_code", "t", F.col("y").alias("actual")), ["dataset_id", "series_code", "t"])
+    return best.join(_metrics(pairs), "run_id", "left").select(
+        "job_id", "run_id", "model", "dataset_id", "series_code", F.coalesce("pairs", F.lit(0).cast("long")).alias("pairs"),
+        "mae", "rmse", "mape", "r2", "test_rmse")

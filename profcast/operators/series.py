@@ -15,6 +15,7 @@ from profcast.functions.columns import NUMERIC_COLUMNS, TEXT_COLUMNS, finite
 from profcast.functions.dates import parse_date_text, parsed_obs_date
 from profcast.operators.ordering import positions
 from profcast.operators.profile import date_likeness
+from profcast.session import materialize
 
 SERIES = ["dataset_id", "series_code"]
 MIN_POINTS = 10
@@ -55,6 +56,21 @@ def series_status(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     return j.select(*SERIES, "points", F.when(ok, "ok").otherwise("failed").alias("status"), reason.alias("reason"))
 
 
+def refit_plan(obs: DataFrame, model_runs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """Which series the next forecasting run should fit: ``new`` ones without a successful
+    run, and ``stale`` ones with points that arrived after their last one.
+
+    ``obs`` holds every observation once, at its first ``ingested_at``.
+    """
+    last = model_runs.where(F.col("status") == "success").groupBy(*SERIES).agg(F.max("created_at").alias("forecast_at"))
+    dated = obs.where(parsed_obs_date().isNotNull() & finite("sales").isNotNull()).select(*SERIES, "ingested_at")
+    later = F.col("forecast_at").isNull() | (F.col("ingested_at") > F.col("forecast_at"))
+    counts = dated.join(last, SERIES, "left").groupBy(*SERIES).agg(
+        F.count("*").alias("points"), F.max("forecast_at").alias("forecast_at"), F.sum(later.cast("long")).alias("new_points"))
+    state = F.when(F.col("forecast_at").isNull(), "new").when(F.col("new_points") > 0, "stale").otherwise("current")
+    return counts.where(F.col("points") >= min_points).withColumn("state", state)
+
+
 def split_cut(n: Column, ratio: float) -> Column:
     """Train size: floor(n·(1 − ratio)) in double arithmetic, moved back by 2 when fewer
     than 2 test points would remain."""
@@ -208,6 +224,11 @@ def detect_date_column(obs: DataFrame, share: float = 0.7) -> DataFrame:
     """The date column of each dataset by priority: a text column where at least
     ``share`` of all non-null values parse (in column order), else an epoch-like numeric
     column, else none; with the parsed share of the chosen column."""
+    return _date_choices(obs, share).drop("mean_abs")
+
+
+def _date_choices(obs: DataFrame, share: float = 0.7) -> DataFrame:
+    """As :func:`detect_date_column`, with the mean that decides the unit of epoch numbers."""
     text_aggs = []
     for c in TEXT_COLUMNS:
         text_aggs += [
@@ -230,19 +251,21 @@ def detect_date_column(obs: DataFrame, share: float = 0.7) -> DataFrame:
     for c in TEXT_COLUMNS:
         ratio = F.try_divide(F.col("tp_" + c), F.col("tn_" + c))
         cond = (F.col("tn_" + c) > 0) & (ratio >= share)
-        item = F.struct(F.lit(c).alias("name"), ratio.alias("ratio"))
+        item = F.struct(F.lit(c).alias("name"), ratio.alias("ratio"), F.lit(None).cast("double").alias("mean"))
         choice = F.when(cond, item) if choice is None else choice.when(cond, item)
     for c in NUMERIC_COLUMNS:
         ratio = F.try_divide(F.col("nv_" + c), F.col("nn_" + c))
         m = F.abs(F.col("nm_" + c))
         cond = (F.col("nn_" + c) > 0) & (m >= 1e8) & (m <= 1e16) & (ratio >= share)
-        choice = choice.when(cond, F.struct(F.lit(c).alias("name"), ratio.alias("ratio")))
+        choice = choice.when(cond, F.struct(F.lit(c).alias("name"), ratio.alias("ratio"), m.alias("mean")))
     j = j.select("dataset_id", choice.alias("_c"))
-    return j.select("dataset_id", F.col("_c.name").alias("date_column"), F.round("_c.ratio", 4).alias("parse_ratio"))
+    return j.select("dataset_id", F.col("_c.name").alias("date_column"), F.round("_c.ratio", 4).alias("parse_ratio"),
+                    F.col("_c.mean").alias("mean_abs"))
 
 
-def detect_target(obs: DataFrame) -> DataFrame:
-    """The numeric column with the largest sample variance per dataset (earlier wins ties)."""
+def detect_target(obs: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """The numeric column with the largest sample variance per dataset (earlier wins ties);
+    with ``dates`` (dataset_id, date_column) never the date column."""
     g = obs.groupBy("dataset_id").agg(
         *[F.var_samp(finite(F.col(c).cast("double"))).alias("v_" + c) for c in NUMERIC_COLUMNS]
     )
@@ -250,10 +273,42 @@ def detect_target(obs: DataFrame) -> DataFrame:
         F.struct(F.col("v_" + c).alias("variance"), F.lit(-i).alias("neg_ix"), F.lit(c).alias("name"))
         for i, c in enumerate(NUMERIC_COLUMNS)
     ])
-    best = F.array_max(F.filter(cands, lambda e: e["variance"].isNotNull()))
+    date_column = F.lit(None).cast("string")
+    if dates is not None:
+        g, date_column = g.join(dates.select("dataset_id", "date_column"), "dataset_id", "left"), F.col("date_column")
+    best = F.array_max(F.filter(cands, lambda e: e["variance"].isNotNull() & ~e["name"].eqNullSafe(date_column)))
     return g.select("dataset_id", best["name"].alias("target"), best["variance"].alias("variance"))
 
 
+def chosen_points(obs: DataFrame) -> DataFrame:
+    """Points of every series by its dataset's own target and date column.
+
+    Columns: series keys, ``target``, ``dated_by`` (text, number or row), ``t`` (NULL for
+    row), ``period_index`` (file position from 0, only for row), ``y``, the position ``pos``
+    of the series' ``n`` points, and ``obs_id``.  Datasets without a target have no points.
+    """
+    dates = _date_choices(obs)
+    chosen = detect_target(obs, dates).where(F.col("target").isNotNull()).join(dates, "dataset_id")
+    date_column = F.col("date_column")
+    t = y = F.lit(None)
+    for c in TEXT_COLUMNS:
+        t = F.when(date_column == c, parse_date_text(F.col(c))).otherwise(t)
+    for c in NUMERIC_COLUMNS:
+        value = finite(F.col(c).cast("double"))
+        seconds = _epoch_seconds(value, F.col("mean_abs"))
+        valid = (seconds >= _MIN_EPOCH_S) & (seconds <= _MAX_EPOCH_S)
+        t = F.when(date_column == c, F.when(valid, F.timestamp_micros((seconds * 1e6).cast("long")))).otherwise(t)
+        y = F.when(F.col("target") == c, value).otherwise(y)
+    by = F.when(date_column.isNull(), "row").when(date_column.isin(TEXT_COLUMNS), "text").otherwise("number")
+    rows = materialize(obs.join(chosen, "dataset_id").select(
+        *SERIES, "obs_id", "row_no", "target", by.alias("dated_by"), t.cast("timestamp").alias("t"), y.cast("double").alias("y")))
+    undated = positions(rows.where("dated_by = 'row'"), SERIES, ["row_no", "obs_id"], name="_at")
+    undated = undated.withColumn("period_index", F.col("_at").cast("long") - 1).drop("_at", "_n")
+    dated = rows.where("dated_by != 'row' and t is not null").withColumn("period_index", F.lit(None).cast("long"))
+    found = dated.unionByName(undated).where(F.col("y").isNotNull())
+    return positions(found, SERIES, ["t", "row_no", "obs_id"], name="pos").withColumnRenamed("_n", "n")
+
+
 def forecast_choices(obs: DataFrame, share: float = 0.7) -> DataFrame:
     """Columns a user may pick for a forecast per dataset: numeric targets (with at least
     one value), categorical columns (text that is not date-like) and date candidates

@@ -98,9 +98,8 @@ def test_header_schemas_follow_line_zero(spark, tables_mid):
 
 
 def test_fresh_fits_rank_like_stored_runs(spark, tables_small):
-    obs = observations(spark, tables_small, ["dataset_id", "series_code", "row_no", "obs_date", "sales", "price",
-                                             "list_price", "quantity", "discount"])
-    runs, pts = forecast.model_table(obs, models=["ARIMA", "ExponentialSmoothing", "LinearRegression", "LSTM"])
+    fits = forecast.forecast_runs(observations(spark, tables_small), models=["ARIMA", "ExponentialSmoothing", "LinearRegression", "LSTM"])
+    runs, pts = forecast.run_tables(fits)
     comp = scoring.model_comparison(runs, pts)
     ranked = comp.where(F.col("rank").isNotNull())
     assert ranked.count() > 0
