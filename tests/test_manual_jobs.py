@@ -23,3 +23,8 @@ def test_the_largest_dataset_is_the_default(spark, tables_small):
     largest = obs.groupBy("dataset_id").agg(F.count_distinct("obs_id").alias("n")).orderBy(F.desc("n"), "dataset_id").first()
     got = forecast.manual_forecast(spark, tables_small, model="ARIMA")
     assert {r.dataset_id for r in got.select("dataset_id").distinct().collect()} == {largest.dataset_id}
+
+
+def test_a_failed_model_says_why(spark, tables_small):
+    rows = forecast.manual_forecast(spark, tables_small, model="LSTM").collect()
+    assert rows and all(r.status == "failed" and r.error and r.prediction is None for r in rows)
