@@ -5,6 +5,10 @@ registers; each register keeps the first arrival.  A document stops as soon as t
 arrivals come later than all its registers hold.  Two documents agree in a register with
 the probability Jaccard similarity of their weights.  Documents that agree in a band of
 registers are compared by their shingles, and links join them into groups.
+
+An exact join then finds the links between these groups.  In one order of all shingles,
+rare ones first, two similar documents must share one of their first shingles, and its
+places in both bound what they can have in common.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +92,39 @@ def prob_min_hash(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, cou
     return (held & low).reshape(count, registers)
 
 
-def _band_keys(docs: DataFrame, words: int, bands: int, band_size: int) -> DataFrame:
-    """``docs`` (doc_id, node, text) with ``bands``, one key each, instead of the text."""
+def _common_shingles(docs: DataFrame, words: int, sample: int = 20_000, most: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many texts share, in order, and how many of about ``sample`` texts have
+    each.  They only set the order of shingles, so an estimate costs time, never links."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, ends in byte_chunks(batch.column(0), _CHUNK):
+                yield pa.RecordBatch.from_arrays([pa.array(weighted(*word_shingles(data, ends, words))[1].view(np.int64))], ["shingle"])
+
+    every = max(1, docs.count() // sample)
+    some = docs.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).dropDuplicates(["node"]).select("text")
+    counts = some.mapInArrow(run, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 4")
+    found = counts.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("n").to_numpy()[order]
+
+
+def _rare_first(rows: np.ndarray, hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """``hashes``, in order within their rows, with those of ``common`` last in each row."""
+    known, counts = common
+    if not len(known):
+        return hashes
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    spread = np.where(known[at] == hashes, counts[at], 0)
+    return hashes[np.argsort(rows * (int(counts.max()) + 1) + spread, kind="stable")]
+
+
+def _band_keys(docs: DataFrame, words: int, bands: int, band_size: int, least: float) -> DataFrame:
+    """``docs`` (doc_id, node, text) with ``bands``, one key each, the number of distinct
+    shingles ``size``, and the first of them, ``opening``, instead of the text.  A text with
+    ``least`` of its shingles in another one has at least one of its ``opening`` there."""
+    common = _common_shingles(docs, words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(1, bands + 1, dtype=np.uint64) << np.uint64(40)
@@ -103,11 +139,22 @@ def _band_keys(docs: DataFrame, words: int, bands: int, band_size: int) -> DataF
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(keys[lengths > 0].ravel())
                 )
+                sizes = np.bincount(rows, minlength=count)
+                first_ones = np.where(sizes > 0, sizes - np.ceil(least * sizes - 1e-6).astype(np.int64) + 1, 0)
+                first_ones = np.minimum(first_ones, sizes)
+                place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+                opening = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(first_ones)), pa.int32()),
+                    pa.array(_rare_first(rows, hashes, common)[place < first_ones[rows]].view(np.int64)),
+                )
                 part = batch.slice(row, count)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], ["doc_id", "node", "bands"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), lists, pa.array(sizes, pa.int32()), opening],
+                    ["doc_id", "node", "bands", "size", "opening"],
+                )
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "node", "text").mapInArrow(run, f"doc_id {kind}, node binary, bands array<bigint>")
+    return docs.select("doc_id", "node", "text").mapInArrow(run, f"doc_id {kind}, node binary, bands array<bigint>, size int, opening array<bigint>")
 
 
 def _similar(pairs: DataFrame, words: int, least: float) -> DataFrame:
@@ -140,22 +187,88 @@ def _similar(pairs: DataFrame, words: int, least: float) -> DataFrame:
 def _led(nodes: DataFrame, keys: Column, orders: int) -> DataFrame:
     """Every node with the leader of each group of equal ``keys``: distinct pairs a > b.
     Groups lead by one of a few random orders, so most members of a large group meet the
-    same few leaders, and those of small ones nearly all others."""
-    keyed = nodes.select("node", F.posexplode(keys).alias("at", "key")).select(
-        "node", F.struct("at", "key").alias("key"), F.xxhash64("node", F.col("at") % orders).alias("rank")
+    same few leaders, and those of small ones nearly all others.  The member with the fewest
+    shingles leads too: where all share one text, it is the most like each of the others."""
+    keyed = nodes.select("node", "size", F.posexplode(keys).alias("at", "key")).select(
+        "node", "size", F.struct("at", "key").alias("key"), F.xxhash64("node", F.col("at") % orders).alias("rank")
     )
-    leaders = keyed.groupBy("key").agg(F.min_by("node", "rank").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    leaders = keyed.groupBy("key").agg(
+        F.min_by("node", "rank").alias("one"), F.min(F.struct("size", "node")).alias("least"), F.count("*").alias("n")
+    ).where("n > 1").select("key", F.explode(F.array_distinct(F.array("one", "least.node"))).alias("leader"))
     return (
         keyed.join(leaders, "key").where(F.col("node") != F.col("leader"))
         .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
     )
 
 
+def _placed(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """A row for each ``opening`` shingle of ``nodes`` that may be in ``shared``, with its
+    place.  A bitmap of the shared ones keeps most others out of the shuffle that follows."""
+    size = 1 << min(28, max(6, (8 * shared.count()).bit_length()))
+    at = F.col("shingle").bitwiseAND(F.lit(size - 1))
+    words = shared.groupBy(F.shiftright(at, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    bits = bits.view(np.uint8)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(3)
+            shingles, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            bit = shingles & (size - 1)
+            kept = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            part = batch.select([0, 1, 2]).take(pa.array(rows[kept]))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(places[kept], pa.int32()), pa.array(shingles[kept])],
+                ["node", "label", "size", "place", "shingle"])
+
+    return nodes.select("node", "label", "size", "opening").mapInArrow(
+        run, "node binary, label bigint, size int, place int, shingle bigint")
+
+
+def _between(nodes: DataFrame, least: float) -> DataFrame:
+    """All pairs a > b of ``nodes`` (node, label, size, opening) with different labels that
+    may have a Jaccard similarity of ``least``.
+
+    A shingle at place i of one text and j of the other, the first they share, leaves at
+    most min(size - i, size - j) common ones.  The smaller text is listed under every length
+    its partner can have, so texts that can't be similar don't meet."""
+    part = least / (1 + least)
+    nodes = materialize(nodes.select("node", F.xxhash64("label").alias("label"), "size", "opening"))
+    shared = nodes.select("label", F.explode("opening").alias("shingle")).groupBy("shingle").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"))
+    shared = materialize(shared.where("low < high").select("shingle"))
+    placed = materialize(_placed(nodes, shared).join(shared, "shingle"))
+    length = lambda size: F.floor(F.log(size) * 20)
+    longest = (F.col("size") - F.col("place")) / part - F.col("size") + 1e-6
+    small = placed.where(longest >= F.col("size")).select(
+        "shingle", F.explode(F.sequence(length(F.col("size")), length(longest))).alias("length"),
+        F.struct("size", "node").alias("small"), F.col("label").alias("other"), longest.alias("longest"))
+    large = placed.select("shingle", length(F.col("size")).alias("length"), F.struct("size", "node").alias("large"), "label",
+                          longest.alias("reach"))
+    met = small.join(large, ["shingle", "length"]).where(
+        (F.col("small") < F.col("large")) & (F.col("label") != F.col("other"))
+        & (F.col("large.size") <= F.col("longest")) & (F.col("small.size") <= F.col("reach")))
+    return met.select(F.greatest("small.node", "large.node").alias("a"), F.least("small.node", "large.node").alias("b")).distinct()
+
+
 def text_key(text: Column) -> Column:
     """A 128-bit key of a text; null counts as empty."""
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
+def _links(read: DataFrame, pairs: DataFrame, words: int, least: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts in ``read`` (node, text) are similar."""
+    pairs = materialize(pairs)
+    compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    texts = materialize(read.groupBy("node").agg(F.first("text").alias("text")).join(compared, "node", "left_semi"))
+    full = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
+    )
+    return _similar(full, words, least)
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -171,26 +284,26 @@ def near_duplicate_classes(
 
     Equal texts, null and empty ones included, are one group.  Different texts are linked
     if at least ``least`` of their distinct shingles of ``words`` words are common; links
-    chain.  Texts that agree in a band are compared with leaders, never all with all, so
-    the comparisons grow with the texts.  A group without ids has a null class.
+    chain.  Texts that agree in a band are compared with leaders; what these comparisons
+    leave apart goes through an exact join, so no link is lost.  A group without ids has a
+    null class.
     """
     read = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     read = read.withColumn("node", text_key(F.col("text")))
-    keyed = materialize(_band_keys(read, words, bands, band_size))
-    nodes = keyed.groupBy("node").agg(F.first("bands").alias("bands"))
+    keyed = materialize(_band_keys(read, words, bands, band_size, least))
+    nodes = keyed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
     pairs = materialize(_led(nodes, F.col("bands"), orders))
     # Where many texts are alike, but not enough, two bands together tell them apart.
     alike = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     double = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(3)), lambda step: F.transform(
         "bands", lambda key, i: F.xxhash64(key, F.get("bands", (i + step) % bands), step))))
     pairs = pairs.union(_led(alike, double, orders)).distinct()
-    pairs = materialize(pairs)
-    compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    texts = materialize(read.groupBy("node").agg(F.first("text").alias("text")).join(compared, "node", "left_semi"))
-    full = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    labels = connected_components(_similar(full, words, least))
+    links = materialize(_links(read, pairs, words, least))
+    labels = connected_components(links)
+    openings = keyed.groupBy("node").agg(F.first("size").alias("size"), F.first("opening").alias("opening"))
+    apart = openings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    more = _links(read, _between(apart, least), words, least)
+    labels = connected_components(links.union(more))
     owned = keyed.groupBy("node").agg(F.min("doc_id").alias("least_id")).join(labels, "node", "left")
     owned = owned.withColumn("label", F.coalesce("label", "node"))
     classes = owned.groupBy("label").agg(F.min("least_id").alias("class_id"))

@@ -78,6 +78,19 @@ def test_scores_equal_their_definitions(spark, made_up):
     assert Counter((*[r[n] for n in names], round(r.base_score, 5), round(r.score, 5)) for r in got) == want
 
 
+def brute_force_groups(texts):
+    """The least place of each text's group, all texts compared with all."""
+    sets = []
+    for text in texts:
+        w = (text or "").lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    group = list(range(len(texts)))
+    for i, j in itertools.combinations(group, 2):
+        if (texts[i] or "") == (texts[j] or "") or len(sets[i] & sets[j]) >= 0.8 * max(1, len(sets[i] | sets[j])):
+            group = [group[i] if g == group[j] else g for g in group] if group[i] < group[j] else [group[j] if g == group[i] else g for g in group]
+    return group
+
+
 def test_near_duplicates_equal_brute_force(spark):
     chance = random.Random(2)
     words = [f"w{i}" for i in range(500)]
@@ -89,14 +102,7 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(chance.choice([0, 0, 1, 2, 5])):
                 copy[chance.randrange(len(copy))] = chance.choice(words)
             texts.append(" ".join(copy))
-    sets = []
-    for text in texts:
-        w = (text or "").lower().split()
-        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(texts)))
-    for i, j in itertools.combinations(group, 2):
-        if (texts[i] or "") == (texts[j] or "") or len(sets[i] & sets[j]) >= 0.8 * max(1, len(sets[i] | sets[j])):
-            group = [group[i] if g == group[j] else g for g in group] if group[i] < group[j] else [group[j] if g == group[i] else g for g in group]
+    group = brute_force_groups(texts)
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, node string")
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert got == dict(enumerate(group))
@@ -105,6 +111,26 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_of_one_boilerplate(spark):
+    # Made-up texts: all share 240 words; only pairs with little text of their own are alike.
+    chance = random.Random(3)
+    own = lambda count: " ".join(f"v{chance.randrange(10**9)}" for _ in range(count))
+    shared = " ".join(f"w{i}" for i in range(240))
+    texts = [f"{shared} {own(60)}" for _ in range(700)]
+    for place in (50, 333):
+        texts[place] = f"{shared} {own(25)}"
+    # Pairs with 24 more words in common, and texts that repeat another one many times.
+    for place in range(100, 140, 2):
+        more = own(24)
+        texts[place], texts[place + 1] = (f"{shared} {more} {own(28)}" for _ in range(2))
+    for place in range(400, 480, 2):
+        texts[place] = own(100)
+        texts[place + 1] = " ".join([texts[place]] * 6)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(brute_force_groups(texts)))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.label for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
