@@ -398,15 +398,13 @@ def preprocess(
     encoding: str = "label",
     scaling: str = "standard",
     date_features: bool = True,
-    max_onehot_values: int = 10_000,
 ) -> DataFrame:
     """Configurable cleaning in the fixed order fill → outliers → encoding → scaling →
     date features.  Every step takes its parameters from the output of the step before.
 
     One-hot encoding turns the category values into a map ``category_<value>`` →
-    indicator (map keys keep case, which column names cannot), so it needs the distinct
-    values of the data at hand; it is meant for one dataset and refuses more than
-    ``max_onehot_values`` values.
+    indicator (map keys keep case, which column names cannot).  Every row has an entry for
+    each value of the data at hand, so it is meant for one dataset.
     """
     for value, allowed in ((fill, FILL_METHODS), (outliers, OUTLIER_METHODS), (encoding, ENCODINGS), (scaling, SCALINGS)):
         if value not in allowed:
@@ -448,12 +446,12 @@ def preprocess(
         w = w.withColumn("_cat", F.coalesce(F.col("category"), F.lit("nan"))).join(codes, ["dataset_id", "_cat"], "left")
         w = w.drop("_cat", "category")
     elif encoding == "onehot":
-        values = [r[0] for r in onehot_values(w).select("value").distinct().orderBy("value").limit(max_onehot_values + 1).collect()]
-        if len(values) > max_onehot_values:
-            raise ValueError("more than {} category values for one-hot encoding".format(max_onehot_values))
-        names = F.array(*[F.lit("category_" + v) for v in values]).cast("array<string>")
-        flags = F.array(*[F.coalesce(F.col("category") == v, F.lit(False)) for v in values]).cast("array<boolean>")
-        w = w.select(*[c for c in w.columns if c != "category"], F.map_from_arrays(names, flags).alias("category_onehot"))
+        names = onehot_values(w).select("value").distinct().agg(F.sort_array(F.collect_list("value")).alias("_values"))
+        flags = F.map_from_arrays(
+            F.transform("_values", lambda v: F.concat(F.lit("category_"), v)),
+            F.transform("_values", lambda v: F.coalesce(F.col("category") == v, F.lit(False))),
+        )
+        w = w.crossJoin(F.broadcast(names)).select(*[c for c in w.columns if c != "category"], flags.alias("category_onehot"))
     if scaling == "standard":
         s = w.groupBy("dataset_id").agg(
             *[F.avg(c).alias(c + "__mean") for c in NUMERIC_COLUMNS],

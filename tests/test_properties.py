@@ -73,6 +73,17 @@ def test_onehot_map_keeps_case_distinct_values(spark):
     assert got[0]["category_a"] and not got[1]["category_a"] and not any(got[3].values())
 
 
+def test_onehot_of_many_categories(spark):
+    # Made-up rows: more category values than fit a list of literal columns.
+    df = spark.range(10_050).selectExpr(
+        "id AS obs_id", "1L AS dataset_id", "id AS row_no", "'S' AS series_code", "string(null) AS obs_date",
+        "format_string('c%05d', id) AS category", "1D AS sales", "1D AS price", "1D AS list_price", "1L AS quantity",
+        "0.1D AS discount", "true AS promo", "string(null) AS note")
+    out = prep.preprocess(df, fill="none", outliers="none", encoding="onehot", scaling="none", date_features=False)
+    row = out.where("obs_id = 10049").first()
+    assert len(row.category_onehot) == 10_049 and [k for k, v in row.category_onehot.items() if v] == ["category_c10049"]
+
+
 def test_auto_eda_sections(obs):
     from profcast.session import materialize
 
