@@ -60,24 +60,45 @@ _OTHER_AREAS = frozenset(
     "newsletter subscribe signup login search comment comments disqus reply replies respond share sharing social related "
     "recommended pagination pager widget complementary contentinfo".split()
 )
+#: Words that may stand beside those in a name, as in "comment-list".  Any other one makes it
+#: say something else: "comments-open" and "with-sidebar" are the article's own marks.
+_BESIDE = frozenset(
+    "area bar block body bottom box button buttons container content footer form global group header inner item items left "
+    "links list main outer page primary right secondary section site thread top wrap wrapper".split()
+)
 _OWN_AREAS = frozenset("comment comments disqus reply replies respond".split())
 _CONTAINERS = frozenset("div section ul ol dl table figure details fieldset".split()) | frozenset(_AREAS)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-_SKIPPED = "head|script|style|noscript|template|iframe|textarea|select|button|svg|math|object|title|canvas|video|audio"
+# A head isn't skipped as a whole: its end tag may be missing, and its text lies in these.
+_SKIPPED = "script|style|noscript|template|iframe|textarea|select|button|svg|math|object|title|canvas|video|audio"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
+    # A self-closed one has no content; a slash in an unquoted value doesn't close.
+    rf"|<(?:{_SKIPPED})(?:\s+[^\s=>\"'/]++(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]++))?+)*+\s*/>"
+    rf"|<({_SKIPPED})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+
+
+def _named_areas(attributes: str) -> set[str]:
+    """The words for other areas in those names that consist of nothing else."""
+    found = set()
+    for match in _NAMED.findall(attributes):
+        for name in "".join(match).lower().split():
+            parts = set(re.findall("[a-z]{2,}", name))
+            if parts <= _OTHER_AREAS | _BESIDE:
+                found |= parts & _OTHER_AREAS
+    return found
 
 
 def _area(tag: str, attributes: str, around: int) -> int:
     """The area inside ``tag``: its own, else the one around it; -2 can't be left inward."""
-    names = {w for m in _NAMED.findall(attributes) for w in re.findall("[a-z]+", "".join(m).lower())} if attributes else set()
+    names = _named_areas(attributes) if attributes else set()
     if around == -2 or names & _OWN_AREAS:
         return -2
     if tag == "header" and around == 1:
