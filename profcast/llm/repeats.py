@@ -3,9 +3,9 @@
 A passage is a string of ``length`` bytes.  The least hash among the shorter strings in it
 is its anchor; equal passages have equal anchors, so only runs of passages around anchors
 that occur twice matter.  Runs that occur whole elsewhere are repeated throughout.  The
-others, at the edges of copies, are resolved by backward extension: starting from all
-suffixes as one interval, each round prepends a block of text and splits the intervals of
-the Burrows-Wheeler order, drops those of a single suffix and stops at ``length``.  Runs
+others, at the edges of copies, are resolved backward by hashed blocks: starting from all
+passages as one group, each round splits the groups by the block of text before, drops
+those of a single passage and stops at ``length``.  Runs
 that crowd around one anchor, such as a notice in countless different texts, are too many
 for one task: their passages are counted by hash, which combines before the shuffle.
 """
@@ -66,7 +66,7 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int, block: int
     first = length % block or block
     row_end = np.repeat(ends[1:], np.diff(ends))
     starts = np.flatnonzero(np.arange(len(data)) + length <= row_end)
-    # Suffixes with a common prefix form an interval; all have the empty one in common.
+    # Strings with the same end form an interval; all have the empty one in common.
     at, interval = starts + length, np.zeros(len(starts), np.uint64)
     strings = Substrings(data)
     for size in (first, *[block] * ((length - first) // block)):
