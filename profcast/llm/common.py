@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Characters that part words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -23,16 +24,15 @@ def words_of(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, "[ \\t-\\r]+"))
 
 
-def map_batches(
-    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Maps Arrow batches of ``df``; ``make`` runs once per task and returns the function
-    that maps one batch, so tables and automata are built once per task."""
+def with_result(df: DataFrame, column: str, into: str, kind: str, compute: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``df`` with a column ``into`` of the type ``kind`` that ``compute`` makes from Arrow
+    arrays of ``column``.  All other columns stay; one named ``into`` is an error."""
+    if into in df.columns:
+        raise ValueError(f"rename the column {into}, which is the name of the result")
+    at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = make()
         for batch in batches:
-            if batch.num_rows:
-                yield one(batch)
+            yield pa.RecordBatch.from_arrays([*batch.columns, compute(batch.column(at))], [*batch.schema.names, into])
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, *T.StructType.fromDDL(f"{into} {kind}").fields]))

@@ -4,12 +4,17 @@ Every job has the signature ``(spark, tables_dir) -> DataFrame``."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profcast.llm import decontaminate, language_model, near_duplicates, packing, pages, quality, repeats, secrets, sharding, urls
+from profcast.llm import periodic_runs as runs
+from profcast.llm import personal_data as personal
+from profcast.llm import vector_codes as codes
+from profcast.session import materialize
 from profcast.sources.tables import read_table
 
 SHARDS = 16
@@ -120,3 +125,38 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere too."""
     found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector's code, its error and the error of its label, with the codebooks' hash."""
+    coded, books = codes.compress_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    byte = lambda number: F.lpad(F.lower(F.hex(number)), 2, "0")
+    rows = materialize(coded.select("vec_id", "label", F.array_join(F.transform("codes.numbers", byte), "").alias("code"), "codes.error"))
+    by_label = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data of every document, counted, listed and hashed."""
+    found = personal.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    fixed = F.filter("personal", lambda s: s["fixed"])
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias("n_" + kind) for kind in personal.FIXED],
+        F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("personal")).alias("spans"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every text of ``docs`` (doc_id, text): their number, the longest
+    one, and hashes of all runs and of the text without repetitions."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("periodic.runs", lambda r: F.struct((-r["length"]).alias("minus"), r["start"], r["period"])))
+    line = lambda r: F.concat_ws(",", *[r[name].cast("string") for name in ("start", "length", "period")])
+    length = -F.col("_longest.minus")
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("periodic.runs").cast("long").alias("n_runs"), F.col("_longest.start").alias("start"), length.alias("length"),
+        F.col("_longest.period").alias("period"), F.floor(1000 * length / F.col("_longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("periodic.runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
