@@ -92,39 +92,42 @@ def prob_min_hash(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, cou
     return (held & low).reshape(count, registers)
 
 
-def _common_shingles(docs: DataFrame, words: int, sample: int = 20_000, most: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many texts share, in order, and how many of about ``sample`` texts have
-    each.  They only set the order of shingles, so an estimate costs time, never links."""
+#: Entries of the table of common shingles, at most; they take a byte each.
+_MOST_SLOTS = 1 << 25
+
+
+def _commonness(docs: DataFrame, words: int) -> np.ndarray:
+    """How common shingles are among all texts: the number of threefold doublings of their
+    count above 8, in a table by the low bits of their hash, whose length is a power of two.
+
+    The table only sets the order of shingles.  Where two share a slot, the more common one
+    counts for both, which can cost time, but never links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, ends in byte_chunks(batch.column(0), _CHUNK):
                 yield pa.RecordBatch.from_arrays([pa.array(weighted(*word_shingles(data, ends, words))[1].view(np.int64))], ["shingle"])
 
-    every = max(1, docs.count() // sample)
-    some = docs.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).dropDuplicates(["node"]).select("text")
-    counts = some.mapInArrow(run, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 4")
-    found = counts.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
-    shingles = found.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], found.column("n").to_numpy()[order]
+    counts = docs.select("text").mapInArrow(run, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 8")
+    common = materialize(counts.select("shingle", F.floor(F.log2("n") / 3).cast("byte").alias("level")))
+    size = min(_MOST_SLOTS, 1 << max(6, (8 * common.count()).bit_length()))
+    slots = common.groupBy(F.col("shingle").bitwiseAND(F.lit(size - 1)).cast("int").alias("slot")).agg(F.max("level").alias("level")).toArrow()
+    levels = np.zeros(size, np.uint8)
+    levels[slots.column("slot").to_numpy()] = slots.column("level").to_numpy()
+    return levels
 
 
-def _rare_first(rows: np.ndarray, hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """``hashes``, in order within their rows, with those of ``common`` last in each row."""
-    known, counts = common
-    if not len(known):
-        return hashes
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    spread = np.where(known[at] == hashes, counts[at], 0)
-    return hashes[np.argsort(rows * (int(counts.max()) + 1) + spread, kind="stable")]
+def _rare_first(rows: np.ndarray, hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """``hashes``, in order within their rows, with the more common ones later in each row."""
+    level = levels[(hashes & np.uint64(len(levels) - 1)).astype(np.int64)]
+    return hashes[np.argsort(rows * 256 + level, kind="stable")]
 
 
 def _band_keys(docs: DataFrame, words: int, bands: int, band_size: int, least: float) -> DataFrame:
     """``docs`` (doc_id, node, text) with ``bands``, one key each, the number of distinct
     shingles ``size``, and the first of them, ``opening``, instead of the text.  A text with
     ``least`` of its shingles in another one has at least one of its ``opening`` there."""
-    common = _common_shingles(docs, words)
+    levels = _commonness(docs, words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(1, bands + 1, dtype=np.uint64) << np.uint64(40)
@@ -145,7 +148,7 @@ def _band_keys(docs: DataFrame, words: int, bands: int, band_size: int, least: f
                 place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
                 opening = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(first_ones)), pa.int32()),
-                    pa.array(_rare_first(rows, hashes, common)[place < first_ones[rows]].view(np.int64)),
+                    pa.array(_rare_first(rows, hashes, levels)[place < first_ones[rows]].view(np.int64)),
                 )
                 part = batch.slice(row, count)
                 yield pa.RecordBatch.from_arrays(
@@ -169,8 +172,15 @@ def _similar(pairs: DataFrame, words: int, least: float) -> DataFrame:
             found += np.split(hashes, np.searchsorted(rows, np.arange(1, len(ends) - 1)))
         return coded.indices.to_numpy(), found
 
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Slices with about ``_CHUNK`` bytes of text, whatever the length of the texts."""
+        sizes = pc.add(pc.binary_length(batch.column(2)), pc.binary_length(batch.column(3))).to_numpy().astype(np.int64)
+        cuts = np.append(0, np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK)) + 1)
+        for start, end in zip(cuts, np.append(cuts[1:], len(sizes))):
+            yield batch.slice(start, end - start)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             (at_a, sets_a), (at_b, sets_b) = sets(batch.column(2)), sets(batch.column(3))
             keep = []
             for i, j in zip(at_a, at_b):
