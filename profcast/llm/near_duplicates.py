@@ -94,22 +94,49 @@ def prob_min_hash(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, cou
 
 #: Entries of the table of common shingles, at most; they take a byte each.
 _MOST_SLOTS = 1 << 25
+#: Bytes of text whose shingles are counted together.
+_BUCKET = 16 << 20
 
 
 def _commonness(docs: DataFrame, words: int) -> np.ndarray:
-    """How common shingles are among all texts: the number of threefold doublings of their
-    count above 8, in a table by the low bits of their hash, whose length is a power of two.
+    """How common shingles are in all texts: the logarithm to the base 8 of their count if it
+    is above 8, in a table by the low bits of their hash, whose length is a power of two.
 
     The table only sets the order of shingles.  Where two share a slot, the more common one
     counts for both, which can cost time, but never links."""
 
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(5, (length // _BUCKET).bit_length())
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+    def by_bucket(shingles: list[np.ndarray]) -> pa.RecordBatch:
+        """Distinct shingles with their counts, as bytes, for each range of hashes."""
+        found, counts = np.unique(np.concatenate(shingles), return_counts=True)
+        ends = np.append(np.searchsorted(found, edges), len(found))
+        cut = lambda values: [values[start:end].tobytes() for start, end in zip(ends, ends[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(range(len(edges)), pa.int32()), pa.array(cut(found)), pa.array(cut(counts.astype(np.uint32)))],
+                                          ["bucket", "shingles", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for _, data, ends in byte_chunks(batch.column(0), _CHUNK):
-                yield pa.RecordBatch.from_arrays([pa.array(weighted(*word_shingles(data, ends, words))[1].view(np.int64))], ["shingle"])
-
-    counts = docs.select("text").mapInArrow(run, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 8")
-    common = materialize(counts.select("shingle", F.floor(F.log2("n") / 3).cast("byte").alias("level")))
+                held.append(word_shingles(data, ends, words)[1])
+                if sum(map(len, held)) > _BUCKET // 8:
+                    yield by_bucket(held)
+                    held = []
+        if held:
+            yield by_bucket(held)
+
+    def add(bucket: pa.Table) -> pa.Table:
+        shingles, counts = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind) for name, kind in (("shingles", np.uint64), ("counts", np.uint32)))
+        found, at = np.unique(shingles, return_inverse=True)
+        total = np.bincount(at, counts, len(found))
+        many = total > 8
+        return pa.table({"shingle": found[many].view(np.int64), "level": (np.log2(total[many]) / 3).astype(np.int8)})
+
+    counted = docs.select("text").mapInArrow(run, "bucket int, shingles binary, counts binary")
+    common = materialize(counted.groupBy("bucket").applyInArrow(add, "shingle bigint, level byte"))
     size = min(_MOST_SLOTS, 1 << max(6, (8 * common.count()).bit_length()))
     slots = common.groupBy(F.col("shingle").bitwiseAND(F.lit(size - 1)).cast("int").alias("slot")).agg(F.max("level").alias("level")).toArrow()
     levels = np.zeros(size, np.uint8)
