@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profcast.functions.columns import DATA_COLUMNS
-from profcast.operators import series
+from profcast.operators import analysis, series
 from profcast.session import use_utc
 from profcast.sources.tables import observations
 
@@ -88,3 +88,27 @@ def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate target, categorical and date columns per dataset for the forecast form."""
     return series.forecast_choices(_obs(spark, tables_dir, ["dataset_id", *DATA_COLUMNS], shared=False))
+
+
+def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, seasonal part (period 12) and remainder of every series with 24 points or more."""
+    return analysis.seasonal_decomposition(_numbered(spark, tables_dir))
+
+
+def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Autocorrelation and partial autocorrelation of every series at up to 24 lags."""
+    return analysis.autocorrelation(_numbered(spark, tables_dir))
+
+
+def stationarity_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of every series."""
+    return analysis.stationarity_test(_numbered(spark, tables_dir))
+
+
+def resample_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series on a regular hourly, daily or weekly grid without gaps."""
+    return analysis.resample_series(_numbered(spark, tables_dir))
+
+
+def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.build_series(_obs(spark, tables_dir, shared=False))
