@@ -2,6 +2,7 @@
 
     python -m profcast list
     PYTHONPATH=. spark-submit profcast/__main__.py run profile_stats --tables /data/service --out /data/results/stats
+    PYTHONPATH=. spark-submit profcast/__main__.py store validations --tables /data/service --results /data/results --run 2024-06-01
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings given
 to ``spark-submit`` apply.  Results with a ``dataset_id`` column are written partitioned
@@ -16,6 +17,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from profcast.plans import jobs
+from profcast.plans.stored import JOBS
+from profcast.sources.results import ResultStore
 from profcast.sources.store import write_partitioned
 
 
@@ -28,6 +31,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", required=True, help="output folder")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    keep = sub.add_parser("store", help="run one workflow step and store its results, once per run name")
+    keep.add_argument("job", choices=list(JOBS))
+    keep.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    keep.add_argument("--results", required=True, help="folder of the stored results")
+    keep.add_argument("--run", required=True, help="name of the run; a finished one is not repeated")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
@@ -35,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
             doc = (fn.__doc__ or "").strip().splitlines()
             print("{:28s} {}".format(name, doc[0] if doc else ""))
         return 0
+    if args.command == "store":
+        store = ResultStore(SparkSession.builder.appName("profcast-" + args.job).getOrCreate(), args.tables, args.results)
+        print("stored" if store.run(f"{args.job}-{args.run}", JOBS[args.job]) else "was stored before")
+        return 0
     if args.job not in registry:
         parser.error("unknown job {}; see 'python -m profcast list'".format(args.job))
     spark = SparkSession.builder.appName("profcast-" + args.job).getOrCreate()

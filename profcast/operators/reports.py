@@ -339,6 +339,11 @@ def latest_source(datasets: DataFrame, run_reports: DataFrame, processed_root: s
     )
 
 
-def lookup_owned(datasets: DataFrame, dataset_id: int, user_id: int) -> DataFrame:
-    """The dataset with this id when ``user_id`` owns it; an empty result otherwise."""
-    return datasets.where((F.col("dataset_id") == dataset_id) & (F.col("user_id") == user_id))
+def lookup_owned(datasets: DataFrame, run_reports: DataFrame, user_id: int) -> DataFrame:
+    """Every dataset with reports: name, path, upload date and number of reports if ``user_id``
+    owns it.  One that is missing and one of somebody else give the same error."""
+    own = datasets.where(F.col("user_id") == user_id).select("dataset_id", "file_name", "file_path", "upload_date", F.lit(True).alias("_own"))
+    found = F.col("_own").isNotNull()
+    return run_reports.groupBy("dataset_id").agg(F.count("*").alias("_n")).join(own, "dataset_id", "left").select(
+        "dataset_id", found.alias("found"), "file_name", "file_path", "upload_date", F.when(found, F.col("_n")).alias("reports"),
+        F.when(~found, "Dataset not found").alias("error"))

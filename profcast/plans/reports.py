@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profcast.operators import reports
 from profcast.session import use_utc
+from profcast.sources.results import deleted_content
+from profcast.sources.store import current_catalog
 from profcast.sources.tables import read_table
 
 
@@ -104,3 +106,19 @@ def latest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_source(
         _t(spark, tables_dir, "datasets"), _t(spark, tables_dir, "run_reports"), os.path.join(tables_dir, "processed")
     )
+
+
+def deleted_dataset_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is stored of every dataset that its user has deleted.  The stored job
+    ``deleted_datasets`` removes it."""
+    return deleted_content(*[_t(spark, tables_dir, name) for name in ("activity_log", "datasets", "observations", "run_reports")])
+
+
+def lookup_owned(spark: SparkSession, tables_dir: str, user_id: int = 1) -> DataFrame:
+    """Every dataset with stored reports, as far as ``user_id`` may know of it."""
+    return reports.lookup_owned(_t(spark, tables_dir, "datasets"), _t(spark, tables_dir, "run_reports"), user_id)
+
+
+def align_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset catalog with the columns of the current schema."""
+    return current_catalog(_t(spark, tables_dir, "datasets"))

@@ -14,13 +14,13 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from profcast.functions.columns import DATA_COLUMNS
 from profcast.operators.ordering import positions
 
 
-def _next_ids(rows: DataFrame, existing: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+def numbered_after(rows: DataFrame, existing: DataFrame, id_col: str, order: list[str]) -> DataFrame:
     """Adds ``id_col`` numbering ``rows`` after the greatest id in ``existing``.
 
     Positions come from the skew-safe position helper over a constant key, so the
@@ -116,7 +116,7 @@ def append_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     append nothing twice.
     """
     fresh = new_rows.join(history.select("dataset_id", "user_id"), ["dataset_id", "user_id"], "left_anti")
-    numbered = _next_ids(fresh, history, "history_id", ["completed_at", "dataset_id", "user_id"])
+    numbered = numbered_after(fresh, history, "history_id", ["completed_at", "dataset_id", "user_id"])
     return numbered.select("history_id", "dataset_id", "user_id", "dataset_name", F.col("completed_at").alias("created_at"))
 
 
@@ -124,7 +124,7 @@ def viewed_report_entries(full_report: DataFrame, log: DataFrame, user_id: int)
     """Activity rows recording that ``user_id`` viewed each dataset's report, numbered
     after the greatest existing ``log_id``."""
     rows = full_report.select("dataset_id")
-    numbered = _next_ids(rows, log, "log_id", ["dataset_id"])
+    numbered = numbered_after(rows, log, "log_id", ["dataset_id"])
     return numbered.select(
         "log_id", F.lit(user_id).cast("long").alias("user_id"), "dataset_id", F.lit("viewed_report").alias("action"),
         F.lit("report").alias("entity_type"), F.lit(None).cast("string").alias("details"),
@@ -136,25 +136,28 @@ def register_datasets(accepted: DataFrame, datasets: DataFrame) -> DataFrame:
     """Dataset rows for accepted landing files not yet registered (matched by path),
     numbered after the greatest existing ``dataset_id``, at workflow step 1."""
     fresh = accepted.join(datasets.select("file_path"), "file_path", "left_anti")
-    numbered = _next_ids(fresh, datasets, "dataset_id", ["upload_date", "file_id"])
+    numbered = numbered_after(fresh, datasets, "dataset_id", ["upload_date", "file_id"])
     return numbered.select(
         "dataset_id", "user_id", "file_name", "file_path", "file_size", F.lit(1).alias("workflow_step"), "upload_date",
         "rows_count", "columns_count",
     )
 
 
+#: Columns of the dataset catalog with their types, and the defaults of those that have one.
+CATALOG_COLUMNS = {"dataset_id": LongType(), "user_id": LongType(), "file_name": StringType(), "file_path": StringType(), "file_size": LongType(),
+                   "rows_count": LongType(), "columns_count": IntegerType(), "workflow_step": IntegerType(), "upload_date": TimestampType()}
+CATALOG_DEFAULTS = {"file_size": 0, "rows_count": 0, "columns_count": 0, "workflow_step": 1}
+
+
 def align_schema(df: DataFrame, target: StructType, defaults: dict | None = None) -> DataFrame:
     """An older stored table brought to the current schema ``target``: missing columns
-    are added with their typed default (or NULL), existing ones are cast, and NULLs of
-    columns with a default are filled.  Extra columns are dropped."""
+    are added with their typed default (or NULL), existing ones are cast and keep their
+    values, NULLs included.  Extra columns are dropped."""
     defaults = defaults or {}
-    cols = []
-    for field in target.fields:
-        if field.name in df.columns:
-            c = F.col(field.name).cast(field.dataType)
-        else:
-            c = F.lit(None).cast(field.dataType)
-        if field.name in defaults:
-            c = F.coalesce(c, F.lit(defaults[field.name]).cast(field.dataType))
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    value = lambda name: F.col(name) if name in df.columns else F.lit(defaults.get(name))
+    return df.select(*[value(field.name).cast(field.dataType).alias(field.name) for field in target.fields])
+
+
+def current_catalog(datasets: DataFrame) -> DataFrame:
+    """The dataset catalog in its current schema."""
+    return align_schema(datasets, StructType([StructField(*column) for column in CATALOG_COLUMNS.items()]), CATALOG_DEFAULTS)

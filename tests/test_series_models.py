@@ -62,9 +62,10 @@ def test_tree_models_of_other_series_stay_unchanged(spark, model):
     fits = [forecast.fit_trees(forecast.split_points(obs), model).where("series_code = 'A'").orderBy("split", "step").collect()
             for obs in (one, other)]
     assert fits[0] == fits[1] and len(fits[0]) == 8 + 30
-    # Dealt into groups of at most ten points, every test and future step still has one value.
-    dealt = forecast.fit_trees(forecast.split_points(one), model, most=10)
-    assert dealt.count() == dealt.select("series_code", "split", "step").distinct().count() == 2 * 38
+    # A series too long for a task is learnt from all its training points too.
+    own, spread = (forecast.fit_trees(forecast.split_points(one), model, limit=limit).orderBy("series_code", "split", "step").toPandas() for limit in (1000, 10))
+    assert own.drop(columns="prediction").equals(spread.drop(columns="prediction")) and len(spread) == 2 * 38
+    assert (own.prediction - spread.prediction).abs().mean() < 0.1 * own.prediction.std()
 
 
 def test_runs_of_dated_numbered_and_undated_series(spark):
