@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from profcast.llm import decontaminate, near_duplicates, packing, quality, secrets
 from profcast.llm.queries import tokenizer_model
-from profcast.session import materialize
+from profcast.session import drop_intermediates, intermediates, materialize
 from profcast.sources.tables import read_table
 
 
@@ -55,10 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the stored documents."""
-    docs = read_table(spark, tables_dir, "documents")
+    """All stages over the stored documents.  What a stage wrote for itself goes once its
+    result is written."""
+    docs, before = read_table(spark, tables_dir, "documents"), intermediates()
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, tables_dir))
+        drop_intermediates(spark, before, keep=1)
     return STAGES[-1][1](spark, docs, tables_dir)
 
 

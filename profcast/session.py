@@ -63,15 +63,19 @@ def materialize(df: DataFrame) -> DataFrame:
 _WRITTEN: list[str] = []
 
 
-def drop_intermediates(spark: SparkSession) -> int:
+def intermediates() -> int:
+    """How many intermediate tables this process has written and not deleted."""
+    return len(_WRITTEN)
+
+
+def drop_intermediates(spark: SparkSession, first: int = 0, keep: int = 0) -> int:
     """Deletes the intermediate tables this process wrote with :func:`materialize` and
     returns how many.  Call it once the results that read them have been written or
-    collected; nothing else is touched."""
+    collected; nothing else is touched.  With ``first``, an earlier count of
+    :func:`intermediates`, only later tables go; the last ``keep`` ones stay."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    while _WRITTEN:
-        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
-        if path.getFileSystem(conf).delete(path, True):
-            removed += 1
-    return removed
+    gone = _WRITTEN[first : len(_WRITTEN) - keep]
+    del _WRITTEN[first : len(_WRITTEN) - keep]
+    paths = [jvm.org.apache.hadoop.fs.Path(name) for name in gone]
+    return sum(path.getFileSystem(conf).delete(path, True) for path in paths)
