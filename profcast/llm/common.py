@@ -36,3 +36,11 @@ def with_result(df: DataFrame, column: str, into: str, kind: str, compute: Calla
             yield pa.RecordBatch.from_arrays([*batch.columns, compute(batch.column(at))], [*batch.schema.names, into])
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, *T.StructType.fromDDL(f"{into} {kind}").fields]))
+
+
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with its own columns of these names renamed, so that work on it may use the names,
+    and a function that names them as before."""
+    moved = {name: next(free for k in range(1, 1000) if (free := name + "_" * k) not in df.columns and free not in names) for name in names if name in df.columns}
+    back = {free: name for name, free in moved.items()}
+    return df.withColumnsRenamed(moved), lambda result: result.withColumnsRenamed(back)

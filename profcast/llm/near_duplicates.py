@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profcast.llm.common import set_aside
 from profcast.llm.components import connected_components
 from profcast.llm.rolling import Substrings, byte_chunks, mix
 from profcast.session import materialize
@@ -354,5 +355,6 @@ def one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "node"))
     kept = classes.groupBy("label").agg(first.alias("row")).select(F.struct("row.doc_id", "row.node").alias("_row"))
     row = F.struct(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("node"))
+    docs, named_back = set_aside(docs, "_row")
     # Repeated rows meet before the shuffle, so none of them can fill a task.
-    return docs.withColumn("_row", row).dropDuplicates(["_row"]).join(kept, "_row", "left_semi").drop("_row")
+    return named_back(docs.withColumn("_row", row).dropDuplicates(["_row"]).join(kept, "_row", "left_semi").drop("_row"))

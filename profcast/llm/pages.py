@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -74,12 +75,16 @@ _INLINE = frozenset(
 )
 # A head isn't skipped as a whole: its end tag may be missing, and its text lies in these.
 _SKIPPED = "script|style|noscript|template|iframe|textarea|select|button|svg|math|object|title|canvas|video|audio"
+# As in browsers, a quote opens a value only after "=", and is an ordinary character elsewhere.
+# Nothing is given back once it is read, and what a tag without an end takes stays as text, so
+# a page is read once however broken its tags are.
+_ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     # A self-closed one has no content; a slash in an unquoted value doesn't close.
     rf"|<(?:{_SKIPPED})(?:\s+[^\s=>\"'/]++(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]++))?+)*+\s*/>"
-    rf"|<({_SKIPPED})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"|<({_SKIPPED})(?=[\s/>]){_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -112,6 +117,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """The blocks of ``page`` in order: text, area, words, and words inside links."""
     blocks, parts, linked, in_link = [], [], 0, False
     open_tags: list[tuple[str, int]] = []
+    open_now: Counter[str] = Counter()
 
     def flush() -> None:
         nonlocal linked
@@ -137,6 +143,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         closing, tag, attributes = match[2], (match[3] or "").lower(), match[4]
         if not tag:
             continue
+        if match[0][-1] != ">":
+            add(match[0])
+            continue
         if tag == "a":
             in_link = not closing
         if tag in _INLINE:
@@ -145,9 +154,12 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if tag in _CONTAINERS:
             if not closing:
                 open_tags.append((tag, _area(tag, attributes, open_tags[-1][1] if open_tags else 0)))
-            elif any(tag == t for t, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+                open_now[tag] += 1
+            elif open_now[tag]:
+                last = ""
+                while last != tag:
+                    last, _ = open_tags.pop()
+                    open_now[last] -= 1
     add(page[at:])
     flush()
     return blocks

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profcast.llm.common import set_aside
 from profcast.session import materialize
 
 
@@ -33,6 +34,7 @@ def number_rows(rows: DataFrame, group: str, into: str = "slot") -> DataFrame:
     that wrote them, numbered within (group, partition), and shifted by the rows that
     earlier partitions hold of the group.  That last table has one row per group and
     partition."""
+    rows, named_back = set_aside(rows, "_at", "_part", "_group", "_of", "_n", "_shift")
     at = F.monotonically_increasing_id()
     written = materialize(rows.withColumn("_at", at).withColumn("_part", F.shiftright("_at", 33)))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +43,7 @@ def number_rows(rows: DataFrame, group: str, into: str = "slot") -> DataFrame:
         F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift"),
     )
     within = F.row_number().over(Window.partitionBy(group, "_part").orderBy("_at")) - 1
-    return (
+    return named_back(
         written.withColumn("_n", within)
         .join(shifts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
         .withColumn(into, (F.col("_n") + F.col("_shift")).cast("long"))

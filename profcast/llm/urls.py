@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profcast.llm.common import set_aside
+
 from profcast.session import materialize
 
 #: Bits of one bitmap of Spark's bitmap functions.
@@ -133,6 +135,7 @@ def filter_urls(
     url, or one without ``://``, has an empty host and path.  Rows are judged one by one;
     columns of those four names are replaced.  A list too large for the filters is joined.
     """
+    pages, named_back = set_aside(pages, "_key", "_listed")
     judged = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     levels = bloom_cascade(hosts, max_bytes=max_bytes)
     if levels is None:
@@ -142,9 +145,9 @@ def filter_urls(
     else:
         listed = in_cascade(F.col("host"), levels)
     fits = matching_rule(F.col("host"), F.col("path"), rules)
-    return judged.withColumns(
+    return named_back(judged.withColumns(
         {
             "rule": fits["rule"],
             "verdict": F.coalesce(fits["verdict"], F.when(listed, F.lit("block")).otherwise(F.lit("allow"))),
         }
-    ).drop("_listed")
+    ).drop("_listed"))
