@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profcast.llm import decontaminate, near_duplicates, packing, quality, secrets
+from profcast.llm.common import set_aside
 from profcast.llm.queries import tokenizer_model
 from profcast.session import drop_intermediates, intermediates, materialize
 from profcast.sources.tables import read_table
@@ -21,7 +22,8 @@ from profcast.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that fail a quality rule."""
-    return quality.judge(docs, into="_quality").where("_quality.kept").drop("_quality")
+    docs, named_back = set_aside(docs, "_quality")
+    return named_back(quality.judge(docs, into="_quality").where("_quality.kept").drop("_quality"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -107,7 +107,10 @@ class ResultStore:
 def without_deleted(store: ResultStore) -> dict[str, Change]:
     """Removes catalog record, uploaded rows and validation reports of deleted datasets."""
     gone = deleted_datasets(store.table("activity_log"))
-    kept = {name: store.table(name).join(gone, "dataset_id", "left_anti") for name in ("datasets", "observations")}
+    kept = {}
+    for name in ("datasets", "observations"):
+        rows = store.table(name)
+        kept[name] = rows.join(gone, "dataset_id", "left_anti").select(*rows.columns)
     reports = store.table("run_reports")
     kept["run_reports"] = reports.join(gone.withColumnRenamed("dataset_id", "_gone"), (F.col("dataset_id") == F.col("_gone")) & (F.col("kind") == "validation"), "left_anti")
     return {name: Change(rows, whole=True) for name, rows in kept.items()}

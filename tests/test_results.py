@@ -37,7 +37,8 @@ def test_purge_removes_what_it_counts_and_resumes(spark, tables_mid, tmp_path):
     for name, removed in zip(TABLES, total):
         after = store.table(name)
         assert before[name].count() - after.count() == removed
-        kept = before[name].join(gone, "dataset_id", "left_anti")
+        kept = before[name].join(gone, "dataset_id", "left_anti").select(*after.columns)
+        assert before[name].columns == after.columns
         assert kept.exceptAll(after).count() == 0
     again = reports.deleted_content(*[store.table(name) for name in ("activity_log", *TABLES)])
     assert again.where("registered or observation_rows > 0 or validation_reports > 0").count() == 0
