@@ -95,8 +95,8 @@ def prob_min_hash(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, cou
 
 #: Entries of the table of common shingles, at most; they take a byte each.
 _MOST_SLOTS = 1 << 25
-#: Bytes of text whose shingles are counted together.
-_BUCKET = 16 << 20
+#: Bytes of text whose shingles are counted together, and shingles that a task holds before.
+_BUCKET, _HELD = 4 << 20, 1 << 20
 
 
 def _commonness(docs: DataFrame, words: int) -> np.ndarray:
@@ -108,22 +108,21 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
 
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(5, (length // _BUCKET).bit_length())
-    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def by_bucket(shingles: list[np.ndarray]) -> pa.RecordBatch:
         """Distinct shingles with their counts, as bytes, for each range of hashes."""
         found, counts = np.unique(np.concatenate(shingles), return_counts=True)
-        ends = np.append(np.searchsorted(found, edges), len(found))
-        cut = lambda values: [values[start:end].tobytes() for start, end in zip(ends, ends[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(range(len(edges)), pa.int32()), pa.array(cut(found)), pa.array(cut(counts.astype(np.uint32)))],
-                                          ["bucket", "shingles", "counts"])
+        bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+        cut = lambda values: pa.array([values[start:end].tobytes() for start, end in zip(starts, np.append(starts[1:], len(values)))], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), cut(found), cut(counts.astype(np.uint32))], ["bucket", "shingles", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for _, data, ends in byte_chunks(batch.column(0), _CHUNK):
                 held.append(word_shingles(data, ends, words)[1])
-                if sum(map(len, held)) > _BUCKET // 8:
+                if sum(map(len, held)) > _HELD:
                     yield by_bucket(held)
                     held = []
         if held:
@@ -136,7 +135,7 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
         many = total > 8
         return pa.table({"shingle": found[many].view(np.int64), "level": (np.log2(total[many]) / 3).astype(np.int8)})
 
-    counted = docs.select("text").mapInArrow(run, "bucket int, shingles binary, counts binary")
+    counted = docs.select("text").mapInArrow(run, "bucket bigint, shingles binary, counts binary")
     common = materialize(counted.groupBy("bucket").applyInArrow(add, "shingle bigint, level byte"))
     size = min(_MOST_SLOTS, 1 << max(6, (8 * common.count()).bit_length()))
     slots = common.groupBy(F.col("shingle").bitwiseAND(F.lit(size - 1)).cast("int").alias("slot")).agg(F.max("level").alias("level")).toArrow()
