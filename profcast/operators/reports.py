@@ -101,7 +101,7 @@ def report_payload_parse(run_reports: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lower(F.trim("kind")).alias("kind"), F.lower(F.trim("status")).alias("status"),
         F.lower(F.trim("mode")).alias("mode"), "created_at",
         json_int(F.col("_v"), "$.total_rows").alias("total_rows"),
-        json_int(F.col("_v"), "$.total_columns").cast("int").alias("total_columns"),
+        json_int(F.col("_v"), "$.total_columns").try_cast("int").alias("total_columns"),
         json_int(F.col("_v"), "$.duplicate_rows").alias("duplicate_rows"),
         json_count_total(F.col("_v"), "$.missing_values").alias("missing_total"),
         json_text_list(F.col("_v"), "$.empty_columns").alias("empty_columns"),
@@ -109,7 +109,7 @@ def report_payload_parse(run_reports: DataFrame) -> tuple[DataFrame, DataFrame]:
         json_text(F.col("_v"), "$.best_model").alias("best_model"),
         json_text(F.col("_v"), "$.target_column").alias("target_column"),
         json_text(F.col("_v"), "$.date_column").alias("date_column"),
-        json_int(F.col("_v"), "$.forecast_horizon").cast("int").alias("forecast_horizon"),
+        json_int(F.col("_v"), "$.forecast_horizon").try_cast("int").alias("forecast_horizon"),
         json_number(F.col("_v"), "$.rmse").alias("rmse"),
     )
     bad = r.where(F.col("_v").isNull()).select(
