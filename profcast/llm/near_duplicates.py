@@ -104,7 +104,8 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
     is above 8, in a table by the low bits of their hash, whose length is a power of two.
 
     The table only sets the order of shingles.  Where two share a slot, the more common one
-    counts for both, which can cost time, but never links."""
+    counts for both, which can cost time, but never links.  For the same reason a bucket
+    tells its shingles apart by the low 32 bits of their hash alone, in half the space."""
 
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(5, (length // _BUCKET).bit_length())
@@ -115,7 +116,7 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
         bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
         starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
         cut = lambda values: pa.array([values[start:end].tobytes() for start, end in zip(starts, np.append(starts[1:], len(values)))], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), cut(found), cut(counts.astype(np.uint32))], ["bucket", "shingles", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), cut(found.astype(np.uint32)), cut(counts.astype(np.uint32))], ["bucket", "shingles", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -129,11 +130,11 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
             yield by_bucket(held)
 
     def add(bucket: pa.Table) -> pa.Table:
-        shingles, counts = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind) for name, kind in (("shingles", np.uint64), ("counts", np.uint32)))
+        shingles, counts = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), np.uint32) for name in ("shingles", "counts"))
         found, at = np.unique(shingles, return_inverse=True)
         total = np.bincount(at, counts, len(found))
         many = total > 8
-        return pa.table({"shingle": found[many].view(np.int64), "level": (np.log2(total[many]) / 3).astype(np.int8)})
+        return pa.table({"shingle": found[many].astype(np.int64), "level": (np.log2(total[many]) / 3).astype(np.int8)})
 
     counted = docs.select("text").mapInArrow(run, "bucket bigint, shingles binary, counts binary")
     common = materialize(counted.groupBy("bucket").applyInArrow(add, "shingle bigint, level byte"))
