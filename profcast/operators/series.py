@@ -21,23 +21,31 @@ SERIES = ["dataset_id", "series_code"]
 MIN_POINTS = 10
 
 
-def points(obs: DataFrame, target: str = "sales", dated: bool = True) -> DataFrame:
+def points(obs: DataFrame, target: str = "sales", date_column: str | None = "obs_date") -> DataFrame:
     """Points of every series: ``dataset_id, series_code, obs_id, row_no, t, y``.
 
-    A point has a finite ``target`` value and, when ``dated``, a parsed ``obs_date``;
-    without dates ``t`` is NULL and the file order (row_no) orders the points.
+    A point has a finite ``target`` value and a date in ``date_column``, a text or a number
+    since 1970 whose unit follows from the dataset's mean.  Without a date column ``t`` is
+    NULL and the file order (row_no) orders the points.
     """
-    t = parsed_obs_date() if dated else F.lit(None).cast("timestamp")
+    if not date_column:
+        t = F.lit(None).cast("timestamp")
+    elif date_column in TEXT_COLUMNS:
+        t = parse_date_text(F.col(date_column))
+    else:
+        number = finite(F.col(date_column).cast("double"))
+        obs = obs.join(obs.groupBy("dataset_id").agg(F.abs(F.avg(number)).alias("_mean")), "dataset_id")
+        t = _epoch_time(number, F.col("_mean"))
     p = obs.select(
         "dataset_id", "series_code", "obs_id", "row_no", t.alias("t"), finite(F.col(target).cast("double")).alias("y"),
     )
-    keep = F.col("y").isNotNull() & (F.col("t").isNotNull() if dated else F.lit(True))
+    keep = F.col("y").isNotNull() & (F.col("t").isNotNull() if date_column else F.lit(True))
     return p.where(keep)
 
 
-def numbered_points(obs: DataFrame, target: str = "sales", dated: bool = True) -> DataFrame:
+def numbered_points(obs: DataFrame, target: str = "sales", date_column: str | None = "obs_date") -> DataFrame:
     """Points numbered ``pos`` 1..n by time (ties by row_no) with the series size ``n``."""
-    pos = positions(points(obs, target, dated), SERIES, ["t", "row_no", "obs_id"], name="pos")
+    pos = positions(points(obs, target, date_column), SERIES, ["t", "row_no", "obs_id"], name="pos")
     return pos.withColumnRenamed("_n", "n")
 
 
@@ -220,6 +228,13 @@ def _epoch_seconds(x: Column, mean_abs: Column) -> Column:
     return x / scale
 
 
+def _epoch_time(x: Column, mean_abs: Column) -> Column:
+    """Timestamp of an epoch number; NULL if it can't be represented."""
+    seconds = _epoch_seconds(x, mean_abs)
+    valid = (seconds >= _MIN_EPOCH_S) & (seconds <= _MAX_EPOCH_S)
+    return F.when(valid, F.timestamp_micros((seconds * 1e6).cast("long")))
+
+
 def detect_date_column(obs: DataFrame, share: float = 0.7) -> DataFrame:
     """The date column of each dataset by priority: a text column where at least
     ``share`` of all non-null values parse (in column order), else an epoch-like numeric
@@ -229,6 +244,14 @@ def detect_date_column(obs: DataFrame, share: float = 0.7) -> DataFrame:
 
 def _date_choices(obs: DataFrame, share: float = 0.7) -> DataFrame:
     """As :func:`detect_date_column`, with the mean that decides the unit of epoch numbers."""
+    first = _date_columns(obs, share).select("dataset_id", F.get("dates", F.lit(0)).alias("_c"))
+    return first.select("dataset_id", F.col("_c.name").alias("date_column"), F.round("_c.ratio", 4).alias("parse_ratio"),
+                        F.col("_c.mean").alias("mean_abs"))
+
+
+def _date_columns(obs: DataFrame, share: float) -> DataFrame:
+    """All date columns of each dataset by priority: ``dates``, an array of their names,
+    parsed shares and, for epoch numbers, means."""
     text_aggs = []
     for c in TEXT_COLUMNS:
         text_aggs += [
@@ -247,20 +270,17 @@ def _date_choices(obs: DataFrame, share: float = 0.7) -> DataFrame:
     means = g.select("dataset_id", *["nm_" + c for c in NUMERIC_COLUMNS])
     v = obs.join(means, "dataset_id").groupBy("dataset_id").agg(*valid_aggs)
     j = g.join(v, "dataset_id")
-    choice = None
+    found = []
     for c in TEXT_COLUMNS:
         ratio = F.try_divide(F.col("tp_" + c), F.col("tn_" + c))
         cond = (F.col("tn_" + c) > 0) & (ratio >= share)
-        item = F.struct(F.lit(c).alias("name"), ratio.alias("ratio"), F.lit(None).cast("double").alias("mean"))
-        choice = F.when(cond, item) if choice is None else choice.when(cond, item)
+        found.append(F.when(cond, F.struct(F.lit(c).alias("name"), ratio.alias("ratio"), F.lit(None).cast("double").alias("mean"))))
     for c in NUMERIC_COLUMNS:
         ratio = F.try_divide(F.col("nv_" + c), F.col("nn_" + c))
         m = F.abs(F.col("nm_" + c))
         cond = (F.col("nn_" + c) > 0) & (m >= 1e8) & (m <= 1e16) & (ratio >= share)
-        choice = choice.when(cond, F.struct(F.lit(c).alias("name"), ratio.alias("ratio"), m.alias("mean")))
-    j = j.select("dataset_id", choice.alias("_c"))
-    return j.select("dataset_id", F.col("_c.name").alias("date_column"), F.round("_c.ratio", 4).alias("parse_ratio"),
-                    F.col("_c.mean").alias("mean_abs"))
+        found.append(F.when(cond, F.struct(F.lit(c).alias("name"), ratio.alias("ratio"), m.alias("mean"))))
+    return j.select("dataset_id", F.filter(F.array(*found), lambda column: column.isNotNull()).alias("dates"))
 
 
 def detect_target(obs: DataFrame, dates: DataFrame | None = None) -> DataFrame:
@@ -295,9 +315,7 @@ def chosen_points(obs: DataFrame) -> DataFrame:
         t = F.when(date_column == c, parse_date_text(F.col(c))).otherwise(t)
     for c in NUMERIC_COLUMNS:
         value = finite(F.col(c).cast("double"))
-        seconds = _epoch_seconds(value, F.col("mean_abs"))
-        valid = (seconds >= _MIN_EPOCH_S) & (seconds <= _MAX_EPOCH_S)
-        t = F.when(date_column == c, F.when(valid, F.timestamp_micros((seconds * 1e6).cast("long")))).otherwise(t)
+        t = F.when(date_column == c, _epoch_time(value, F.col("mean_abs"))).otherwise(t)
         y = F.when(F.col("target") == c, value).otherwise(y)
     by = F.when(date_column.isNull(), "row").when(date_column.isin(TEXT_COLUMNS), "text").otherwise("number")
     rows = materialize(obs.join(chosen, "dataset_id").select(
@@ -312,19 +330,16 @@ def chosen_points(obs: DataFrame) -> DataFrame:
 def forecast_choices(obs: DataFrame, share: float = 0.7) -> DataFrame:
     """Columns a user may pick for a forecast per dataset: numeric targets (with at least
     one value), categorical columns (text that is not date-like) and date candidates
-    (text columns where at least ``share`` of the values parse as dates)."""
-    aggs = [F.count(finite(F.col(c).cast("double"))).alias("n_" + c) for c in NUMERIC_COLUMNS]
-    for c in TEXT_COLUMNS:
-        aggs += [F.count(c).alias("t_" + c), F.sum(parse_date_text(F.col(c)).isNotNull().cast("long")).alias("p_" + c)]
-    g = obs.groupBy("dataset_id").agg(*aggs)
+    (columns where at least ``share`` of the values are dates, epoch numbers included)."""
+    counts = obs.groupBy("dataset_id").agg(*[F.count(finite(F.col(c).cast("double"))).alias("n_" + c) for c in NUMERIC_COLUMNS])
+    g = counts.join(_date_columns(obs, share).select("dataset_id", F.col("dates.name").alias("dates")), "dataset_id")
 
     def names(flags: dict[str, Column]) -> Column:
         return F.filter(F.array(*[F.when(v, F.lit(k)) for k, v in flags.items()]), lambda x: x.isNotNull())
 
-    dated = {c: (F.col("t_" + c) > 0) & (F.col("p_" + c) >= share * F.col("t_" + c)) for c in TEXT_COLUMNS}
     return g.select(
         "dataset_id",
         names({c: F.col("n_" + c) > 0 for c in NUMERIC_COLUMNS}).alias("numeric_columns"),
-        names({c: ~dated[c] for c in TEXT_COLUMNS}).alias("categorical_columns"),
-        names(dated).alias("date_columns"),
+        names({c: ~F.array_contains("dates", c) for c in TEXT_COLUMNS}).alias("categorical_columns"),
+        F.col("dates").alias("date_columns"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profcast.functions.columns import DATA_COLUMNS, NUMERIC_COLUMNS
-from profcast.operators import insights, profile
+from profcast.operators import insights, long_table, profile
 from profcast.session import use_utc
 from profcast.sources.tables import dataset_observations, observations
 
@@ -121,6 +121,12 @@ def auto_eda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.auto_eda(_obs(spark, tables_dir))
 
 
+def auto_eda_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole results of twenty analyses of every dataset in one long table, a row for
+    each of their rows and columns, from which any of them can be rebuilt."""
+    return long_table.all_analyses(_obs(spark, tables_dir))
+
+
 def manual_eda(
     spark: SparkSession,
     tables_dir: str,

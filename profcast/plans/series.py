@@ -87,7 +87,7 @@ def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate target, categorical and date columns per dataset for the forecast form."""
-    return series.forecast_choices(_obs(spark, tables_dir, ["dataset_id", *DATA_COLUMNS], shared=False))
+    return series.forecast_choices(_obs(spark, tables_dir, ["dataset_id", *DATA_COLUMNS]))
 
 
 def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profcast.functions.columns import DATA_COLUMNS, NUMERIC_COLUMNS
-from profcast.operators import forecast, ingest, prep, reports, scoring, validation
+from profcast.operators import forecast, ingest, insights, long_table, prep, reports, scoring, validation
 from profcast.plans.forecast import POINT_COLUMNS
 from profcast.session import materialize, use_utc
 from profcast.sources import store as rows_of
@@ -21,7 +21,7 @@ from profcast.sources.results import Change, ResultStore, without_deleted
 from profcast.sources.tables import unique_observations
 
 #: Workflow steps of a dataset.
-VALIDATED, PREPROCESSED, FORECAST, REPORTED = 2, 4, 5, 6
+VALIDATED, ANALYSED, PREPROCESSED, FORECAST, REPORTED = 2, 3, 4, 5, 6
 
 
 def _observations(store: ResultStore, columns: list[str]) -> DataFrame:
@@ -55,6 +55,17 @@ def validations(store: ResultStore) -> dict[str, Change]:
     return {"validation_run": Change(found)} | _with_reports(store, found, "validation", VALIDATED)
 
 
+def analyses(store: ResultStore) -> dict[str, Change]:
+    """Analyses every dataset: all results in one long table, the insight cards beside it,
+    and a report that counts both."""
+    obs = _observations(store, ["dataset_id", "row_no", *DATA_COLUMNS])
+    found, cards = materialize(long_table.all_analyses(obs)), materialize(insights.smart_insights(obs))
+    report = found.groupBy("dataset_id").agg(F.count("*").alias("results")).join(
+        cards.groupBy("dataset_id").agg(F.count("*").alias("insights")), "dataset_id", "left")
+    return {"analyses": Change(found, whole=True), "insight_cards": Change(cards, whole=True)} | _with_reports(
+        store, materialize(report), "eda", ANALYSED)
+
+
 def preprocessing(store: ResultStore) -> dict[str, Change]:
     """Cleans every dataset and stores the processed table with its report."""
     raw = _observations(store, ["dataset_id", "row_no", "obs_date", "category", *NUMERIC_COLUMNS])
@@ -105,6 +116,6 @@ def unreadable_reports(store: ResultStore) -> dict[str, Change]:
 
 #: By name, for the command line.
 JOBS = {
-    "uploads": uploads, "validations": validations, "preprocessing": preprocessing, "forecasts": forecasts, "comparisons": comparisons,
+    "uploads": uploads, "validations": validations, "analyses": analyses, "preprocessing": preprocessing, "forecasts": forecasts, "comparisons": comparisons,
     "full_reports": full_reports, "history": history, "unreadable_reports": unreadable_reports, "deleted_datasets": without_deleted,
 }

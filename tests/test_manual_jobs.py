@@ -1,8 +1,10 @@
 """Jobs on one chosen dataset read and write only that dataset."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from profcast import session
+from profcast.operators import series
 from profcast.plans import eda, forecast, prep
 
 
@@ -28,3 +30,18 @@ def test_the_largest_dataset_is_the_default(spark, tables_small):
 def test_a_failed_model_says_why(spark, tables_small):
     rows = forecast.manual_forecast(spark, tables_small, model="LSTM").collect()
     assert rows and all(r.status == "failed" and r.error and r.prediction is None for r in rows)
+
+
+def test_epoch_numbers_can_be_the_date_column(spark, tmp_path):
+    # Made up for this test: a sensor's log whose only dates are seconds in the price column.
+    day = 86_400
+    rows = [(i, 1, i, "s", None, "c", None, float(i % 5), 1.7e9 + (40 - i) * day, None, 1, None) for i in range(40)]
+    obs = spark.createDataFrame(rows, "obs_id long, dataset_id long, row_no long, series_code string, obs_date string, category string, "
+                                "note string, sales double, price double, list_price double, quantity int, discount double")
+    dates = series.forecast_choices(obs).first().date_columns
+    assert dates == ["price"]
+    points = series.numbered_points(obs, "sales", "price").orderBy("pos").collect()
+    assert [p.row_no for p in points] == list(range(39, -1, -1))
+    assert (points[1].t - points[0].t).days == 1
+    with pytest.raises(ValueError, match="other than the target"):
+        forecast.manual_forecast(spark, str(tmp_path), target="price", date_column="price")

@@ -44,7 +44,7 @@ def test_purge_removes_what_it_counts_and_resumes(spark, tables_mid, tmp_path):
     assert again.where("registered or observation_rows > 0 or validation_reports > 0").count() == 0
 
 
-@pytest.mark.parametrize("job, kind, step", [("validations", "validation", 2), ("full_reports", "report", 6)])
+@pytest.mark.parametrize("job, kind, step", [("validations", "validation", 2), ("analyses", "eda", 3), ("full_reports", "report", 6)])
 def test_step_stores_reports_and_workflow_once(store, job, kind, step):
     reports_before, catalog = store.table("run_reports"), store.table("datasets")
     for name, first in (("one", True), ("one", False)):

@@ -159,7 +159,7 @@ def test_models_beat_the_training_mean_on_held_out_points(spark, model):
 def test_row_index_fallback(spark):
     values = [31, 27, 35, 40, 33, 44, 38, 49, 46, 52, 47]
     rows = [(i, 1, i, "S", None, None, float(v), None, None, None, None, None, None) for i, v in enumerate(values)]
-    pts = forecast.split_points(_obs(spark, rows), dated=False)
+    pts = forecast.split_points(_obs(spark, rows), date_column=None)
     pred, status = forecast.run_models(pts, ["ExponentialSmoothing", "LSTM"], horizon=7)
     got = {r.model: r.status for r in status.collect()}
     assert got == {"ExponentialSmoothing": "success", "LSTM": "failed"}
