@@ -37,14 +37,14 @@ OBS_COLUMNS = ["dataset_id", "row_no", *DATA_COLUMNS]
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Streaming read of the Parquet files of table ``name`` in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` (appended parts) are read in
-    arrival order, ``files_per_trigger`` per micro-batch.  The schema comes from the
-    files present when the stream starts.
+    ``<name>.parquet`` and ``<name>-*.parquet`` (appended parts), each a file or a folder of
+    files, are read in arrival order, ``files_per_trigger`` files per micro-batch.  The
+    schema comes from the files present when the stream starts.
     """
-    pattern = "{{{0}.parquet,{0}-*.parquet}}".format(name)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    paths = os.path.join(folder, "{{{0}.parquet,{0}-*.parquet}}".format(name))
+    schema = spark.read.parquet(paths).schema
     reader: DataStreamReader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", pattern).parquet(folder)
+    return reader.parquet(paths)
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from oracle import assert_same_rows, duck
+from profcast.plans import streams
 from profcast.plans.sql import reference_sql
 from profcast.streaming import jobs
 
@@ -90,3 +91,17 @@ def test_profile_stream_matches_batch(spark, tables_small, stream_dir, parts):
     got = jobs.column_profile(spark, run).toPandas()
     want = duck(tables_small, reference_sql("profile_store_refresh"))
     assert_same_rows(got, want[list(got.columns)], ["dataset_id", "column_name"], tol=1e-9)
+
+
+def _write_folder(table: pa.Table, folder: str, name: str, parts: int) -> None:
+    """Writes ``table`` as a folder of part files, as Spark stores tables."""
+    target = os.path.join(folder, name + ".parquet")
+    os.mkdir(target)
+    _write_parts(table, target, "part", parts)
+
+
+def test_activity_of_a_table_in_part_files(spark, tables_small, stream_dir):
+    _write_folder(_shuffled(os.path.join(tables_small, "activity_log.parquet"), 3), stream_dir, "activity_log", 3)
+    got = streams.activity_stream_workflow(spark, stream_dir).toPandas()
+    want = duck(tables_small, reference_sql("activity_stream_workflow"))
+    assert_same_rows(got, want[list(got.columns)], ["user_id", "dataset_id"], tol=1e-9)
