@@ -88,3 +88,11 @@ def test_intermediate_tables_are_removed(spark):
     assert session._WRITTEN == []
     import os
     assert not os.path.exists(folder.replace("file:", ""))
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_backward_fill_reads_no_row_twice(skewed, limit):
+    # A frame up to the last row of its group is read anew for every row.
+    rows = skewed.groupBy("g", "o").agg(F.max("v").alias("v"))
+    plan = ordering.ordered_fill(rows, ["g"], ["o"], ["v"], "backward", limit=limit)._jdf.queryExecution().optimizedPlan().toString()
+    assert "currentrow$(), unboundedfollowing$()" not in plan and "unboundedpreceding$(), currentrow$()" in plan
