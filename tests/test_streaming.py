@@ -105,3 +105,12 @@ def test_activity_of_a_table_in_part_files(spark, tables_small, stream_dir):
     got = streams.activity_stream_workflow(spark, stream_dir).toPandas()
     want = duck(tables_small, reference_sql("activity_stream_workflow"))
     assert_same_rows(got, want[list(got.columns)], ["user_id", "dataset_id"], tol=1e-9)
+
+
+def test_quarantine_of_a_table_in_part_files(spark, tables_small, stream_dir):
+    table = _shuffled(os.path.join(tables_small, "observations.parquet"), 4)
+    _write_folder(table, stream_dir, "observations", 3)
+    got = streams.observation_quarantine(spark, stream_dir).toPandas()
+    seen = table.select(["obs_id", "ingested_at"]).to_pandas().sort_values(["obs_id", "ingested_at"])
+    want = seen[seen.duplicated("obs_id")]
+    assert sorted(got["obs_id"]) == sorted(want["obs_id"]) and len(want)
