@@ -114,3 +114,12 @@ def test_quarantine_of_a_table_in_part_files(spark, tables_small, stream_dir):
     seen = table.select(["obs_id", "ingested_at"]).to_pandas().sort_values(["obs_id", "ingested_at"])
     want = seen[seen.duplicated("obs_id")]
     assert sorted(got["obs_id"]) == sorted(want["obs_id"]) and len(want)
+
+
+@pytest.mark.parametrize("job,keys", [
+    ("observation_stream_dedupe", ["dataset_id", "series_code", "arrival_day"]), ("profile_store_refresh", ["dataset_id", "column_name"])])
+def test_observations_of_a_table_in_part_files(spark, tables_small, stream_dir, job, keys):
+    _write_folder(_by_arrival(os.path.join(tables_small, "observations.parquet")), stream_dir, "observations", 3)
+    got = getattr(streams, job)(spark, stream_dir).toPandas()
+    want = duck(tables_small, reference_sql(job))
+    assert_same_rows(got, want[list(got.columns)], keys, tol=1e-9)
