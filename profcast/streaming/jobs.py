@@ -203,7 +203,7 @@ def run_profile_refresh(stream: DataFrame, run_folder: str, available_now: bool
     """
     seen = stream.withColumn("_seen", F.current_timestamp())
     updates = seen.groupBy("obs_id").agg(
-        F.min_by(F.struct(*OBS_COLUMNS, "ingested_at"), "ingested_at").alias("first"),
+        F.min_by(F.struct("dataset_id", *NUMERIC_COLUMNS, "ingested_at"), "ingested_at").alias("first"),
         F.min("_seen").alias("first_seen"),
         F.max("_seen").alias("last_seen"),
     )
