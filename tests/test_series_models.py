@@ -1,6 +1,7 @@
 """Models fitted to each series on its own, by its dataset's target and date column."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -139,3 +140,15 @@ def test_refits_and_live_errors(spark):
     # Observed were 10 and 11 on the first two days and nothing on the third.
     assert set(live) == {1, 2} and (live[1].pairs, live[1].mae, live[1].rmse, live[1].test_rmse) == (2, 1.5, 1.5811, 3.0)
     assert (live[2].pairs, live[2].rmse, live[2].test_rmse) == (0, None, None)
+
+
+def test_short_series_are_boosted_together():
+    chance = np.random.default_rng(5)
+    many = [(chance.normal(size=(n, 4)), chance.normal(size=n), chance.normal(size=(9, 4))) for n in chance.integers(10, 40, 80)]
+    started = time.thread_time()
+    alone = [trees.boosted_trees(*one) for one in many[:8]]
+    each = (time.thread_time() - started) / 8
+    started = time.thread_time()
+    together = trees.boosted_series(many)
+    assert all((one == same).all() for one, same in zip(alone, together)) and len(together) == 80
+    assert time.thread_time() - started < 80 * each / 2
