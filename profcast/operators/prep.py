@@ -381,8 +381,10 @@ def working_frame(obs: DataFrame) -> DataFrame:
 
 
 def _with_params(frame: DataFrame, params: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Replaces columns by expressions over per-dataset parameters (joined by dataset)."""
-    j = frame.join(params, "dataset_id", "left")
+    """Replaces columns by expressions over per-dataset parameters (joined by dataset).
+
+    The parameters go to the rows: a shuffle by dataset would bring all rows to one task."""
+    j = frame.join(F.broadcast(params), "dataset_id", "left")
     return j.withColumns(exprs).select(*frame.columns)
 
 

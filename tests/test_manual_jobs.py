@@ -45,3 +45,15 @@ def test_epoch_numbers_can_be_the_date_column(spark, tmp_path):
     assert (points[1].t - points[0].t).days == 1
     with pytest.raises(ValueError, match="other than the target"):
         forecast.manual_forecast(spark, str(tmp_path), target="price", date_column="price")
+
+
+def test_rows_of_one_dataset_are_not_gathered_for_their_parameters(spark, tables_small, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        prep.manual_preprocess(spark, tables_small).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only parameters are joined with each other by a shuffle, and none with the rows.
+    top = capsys.readouterr().out.split("Join")[0:4]
+    assert all("SortMerge" not in part for part in top) and len(top) == 4
