@@ -36,7 +36,7 @@ def _long(df: DataFrame, section: str, item: Column, metrics: dict[str, Column],
     return df.select("dataset_id", F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(F.array(*entries)))
 
 
-def smart_insights(obs: DataFrame) -> DataFrame:
+def smart_insights(obs: DataFrame, measured: profile.Measured | None = None) -> DataFrame:
     """Insight cards per dataset: overview, missing values, outliers, correlations,
     skew, cardinality, time series, and a fallback card when nothing stands out.
 
@@ -49,13 +49,13 @@ def smart_insights(obs: DataFrame) -> DataFrame:
         F.max("missing_pct").alias("mpct"),
         F.first("total_pct").alias("total_pct"),
     )
-    iqr = profile.outliers_iqr(obs)
+    iqr = profile.outliers_iqr(obs, measured)
     worst_out = iqr.where(F.col("outlier_count") > 0).groupBy("dataset_id").agg(
         F.max_by("column_name", F.struct("outlier_pct", F.col("column_name"))).alias("ocol"),
         F.max("outlier_pct").alias("opct"),
     )
     pairs = profile.corr_high_pairs(profile.corr_matrix(obs)).groupBy("dataset_id").agg(F.count("*").alias("npairs"))
-    stats = profile.profile_stats(obs)
+    stats = profile.profile_stats(obs, measured)
     skew = stats.where(F.abs("skewness") > 1).groupBy("dataset_id").agg(
         F.count("*").alias("nskew"), F.max_by("column_name", F.abs("skewness")).alias("scol")
     )
@@ -98,8 +98,8 @@ def smart_insights(obs: DataFrame) -> DataFrame:
     )
 
 
-def _stat_section(obs: DataFrame, names: list[str]) -> DataFrame:
-    s = profile.profile_stats(obs).withColumn("q2", F.col("median"))
+def _stat_section(obs: DataFrame, names: list[str], measured: profile.Measured | None = None) -> DataFrame:
+    s = profile.profile_stats(obs, measured).withColumn("q2", F.col("median"))
     return _long(s, "statistics", F.col("column_name"), {n: F.col(n) for n in names})
 
 
@@ -114,9 +114,9 @@ def _corr_section(obs: DataFrame) -> DataFrame:
     return _long(c, "correlation", F.concat_ws("~", "x", "y"), {"r": F.col("r")})
 
 
-def _outlier_section(obs: DataFrame) -> DataFrame:
-    i = profile.outliers_iqr(obs)
-    z = profile.outliers_zscore(obs)
+def _outlier_section(obs: DataFrame, measured: profile.Measured | None = None) -> DataFrame:
+    i = profile.outliers_iqr(obs, measured)
+    z = profile.outliers_zscore(obs, measured=measured)
     return _long(i, "outliers_iqr", F.col("column_name"),
                  {"lower": F.col("lower"), "upper": F.col("upper"), "count": F.col("outlier_count"), "pct": F.col("outlier_pct")}
                  ).unionByName(_long(z, "outliers_zscore", F.col("column_name"),
@@ -130,14 +130,14 @@ def _trend_section(obs: DataFrame) -> DataFrame:
                   "frequency": F.col("frequency")})
 
 
-def _chart_sections(obs: DataFrame, charts: list[str]) -> list[DataFrame]:
+def _chart_sections(obs: DataFrame, charts: list[str], measured: profile.Measured | None = None) -> list[DataFrame]:
     out = []
     if "histogram" in charts:
-        h = profile.histogram(obs)
+        h = profile.histogram(obs, measured=measured)
         out.append(_long(h, "chart_histogram", F.concat_ws("#", "column_name", F.col("bin").cast("string")),
                          {"lower": F.col("lower"), "upper": F.col("upper"), "count": F.col("count")}))
     if "box" in charts:
-        b = profile.box_stats(obs)
+        b = profile.box_stats(obs, measured)
         out.append(_long(b, "chart_box", F.col("column_name"),
                          {k: F.col(k) for k in ("q1", "median", "q3", "whisker_low", "whisker_high", "fliers")}))
     if "density" in charts:
@@ -168,21 +168,21 @@ def auto_eda(obs: DataFrame) -> DataFrame:
     All sections read ``obs``; pass a materialized frame (see
     :func:`profcast.session.materialize`) so they share one scan instead of recomputing it.
     """
-    base = obs
+    base, measured = obs, profile.measured_columns(obs)
     parts = [
-        _stat_section(base, STAT_NAMES),
+        _stat_section(base, STAT_NAMES, measured),
         _missing_section(base),
         _corr_section(base),
-        _outlier_section(base),
+        _outlier_section(base, measured),
         _long(profile.categorical_freq(base), "frequencies", F.concat_ws("#", "column_name", F.col("rank").cast("string")),
               {"freq": F.col("freq"), "unique_count": F.col("unique_count")}, {"value": F.col("value")}),
         _trend_section(base),
         _long(profile.quality_score(base), "quality", F.lit("dataset"),
               {"completeness": F.col("completeness"), "outlier_score": F.col("outlier_score"), "score": F.col("score")},
               {"grade": F.col("grade")}),
-        _long(smart_insights(base), "insights", F.col("seq"), {}, {"title": F.col("title"), "level": F.col("level"),
+        _long(smart_insights(base, measured), "insights", F.col("seq"), {}, {"title": F.col("title"), "level": F.col("level"),
                                                                   "message": F.col("message")}),
-        *_chart_sections(base, ["histogram", "box", "bar", "pie"]),
+        *_chart_sections(base, ["histogram", "box", "bar", "pie"], measured),
     ]
     return reduce(DataFrame.unionByName, parts).select(*LONG_COLUMNS)
 
