@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 
+from profcast.functions.columns import DATA_COLUMNS
+from profcast.operators import ordering, profile
 from profcast.sources.tables import observations_by_dataset, unique_observations
 
 
@@ -21,3 +24,15 @@ def test_whole_rows_are_shuffled_once(spark):
         assert len(tables[0]) == 300
         if not moved:
             assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_missing_matrix_orders_small_rows(spark, monkeypatch):
+    positions, ordered = ordering.positions, []
+    monkeypatch.setattr(ordering, "positions", lambda rows, *more, **named: ordered.append(rows.columns) or positions(rows, *more, **named))
+    missing = np.random.default_rng(2).random((30, len(DATA_COLUMNS))) < 0.3
+    numbers = {"sales", "price", "list_price", "quantity", "discount"}
+    rows = [(k, 1, k, *[None if gone else 1.5 if c in numbers else "a" for c, gone in zip(DATA_COLUMNS, row)]) for k, row in enumerate(missing)]
+    schema = ", ".join(["obs_id long, dataset_id long, row_no long", *[f"{c} {'double' if c in numbers else 'string'}" for c in DATA_COLUMNS]])
+    found = {(r.row_no, r.column_name): r.is_missing for r in profile.missing_heatmap(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {(k, c): bool(missing[k, i]) for k in range(30) for i, c in enumerate(DATA_COLUMNS)}
+    assert len(ordered[0]) == 4
