stationarity_test: deduplicate the observations once and read the points once

Symptom: Testing all series for unit roots shuffled about nine times as many megabytes as the 0.06 GB of stored observations it reads.
Evidence: Three plans deduplicated the same observations: the count of points per series, the regression, and a second branch that only fetched the size of each series; 410 MB of shuffle were written and 554 MB read.
Fix: The deduplicated observations are written once before the series are measured and numbered, and size and lags now follow from the regression factors, so the second branch and its join are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2575 -> 2831 s, shuffle 4.09 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.21 GB, longest task 167 -> 204 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 16385 -> 15290 s, shuffle 25.59 -> 14.25 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 7.68 GB, longest task 205 -> 252 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 4264 -> 3557 s, shuffle 9.65 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.22 GB, longest task 251 -> 257 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profcast.functions.columns import DATA_COLUMNS
 from profcast.operators import analysis, series
-from profcast.session import use_utc
+from profcast.session import materialize, use_utc
 from profcast.sources.tables import observations
 
 POINT_COLUMNS = ["dataset_id", "series_code", "row_no", "obs_date", "sales"]
@@ -111,4 +111,8 @@ def resample_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.build_series(_obs(spark, tables_dir, shared=False))
+    """Numbered points of every series.
+
+    Series are measured before their points are numbered, so the observations are written
+    once instead of being deduplicated for both."""
+    return series.build_series(materialize(_obs(spark, tables_dir, shared=False).drop("ingested_at")))

@@ -81,6 +81,25 @@ def test_unit_roots_across_blocks(made):
     assert got.stationary["noise"] and not got.stationary["walk"]
 
 
+def test_unit_roots_read_the_points_once(spark, made, tmp_path):
+    """The made-up points include two groups that are no series, as a key is missing."""
+    _, points = made
+    noise = points.where("series_code = 'noise'")
+    no_code, no_dataset = (noise.withColumn(key, F.lit(None).cast(kind)) for key, kind in (("series_code", "string"), ("dataset_id", "long")))
+    points.unionByName(no_code).unionByName(no_dataset).write.parquet(str(tmp_path / "points"))
+    got = analysis.stationarity_test(spark.read.parquet(str(tmp_path / "points")))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    expected = analysis.stationarity_test(points)
+    assert got.count() == 6 and got.exceptAll(expected).count() == 0
+
+
+def test_stored_series_are_deduplicated_once(spark, tables_small):
+    """Measuring, numbering and testing the series all read the written observations."""
+    for job in (series_jobs.stationarity_test, series_jobs.resample_series):
+        plan = job(spark, tables_small)._jdf.queryExecution().optimizedPlan().toString()
+        assert "min_by" not in plan
+
+
 def test_regular_grids(spark):
     hour, day = dt.timedelta(hours=1), dt.timedelta(days=1)
     times = {"hourly": [START + hour * k for k in (0, 1, 2, 5, 6)], "daily": [START + day * k + hour for k in (0, 0, 1, 4, 5)],
