@@ -280,7 +280,8 @@ def category_codes(obs: DataFrame) -> DataFrame:
     """
     cat = F.coalesce(F.col("category"), F.lit("nan"))
     firsts = obs.groupBy("dataset_id", cat.alias("_cat")).agg(F.min("row_no").alias("_first"))
-    pos = positions(firsts, ["dataset_id"], ["_first", "_cat"], name="_pos")
+    # Written once: the texts of a dataset are counted before they are numbered.
+    pos = positions(materialize(firsts), ["dataset_id"], ["_first", "_cat"], name="_pos")
     return pos.select("dataset_id", "_cat", (F.col("_pos") - 1).cast("int").alias("category_code"))
 
 
@@ -301,20 +302,24 @@ def auto_parameters(obs: DataFrame) -> DataFrame:
     mean and sample deviation of the clipped data, and which steps apply.
 
     Filled value counts are the original counts plus the missing count at the median;
-    clipped moments are weighted sums over the filled distinct values.
+    clipped moments are weighted sums over the filled distinct values.  The sum of squares is taken
+    around the median, which is never more than one deviation from the mean, and then moved
+    to the mean, so that one pass gives both without losing digits.
     """
-    long = numeric_long(obs)
-    rows = long.groupBy(*KEYS).agg(F.count("*").alias("rows"))
-    # The value counts feed three chained parameter steps; each is written once.
-    counts = materialize(value_counts(long.where(F.col("x").isNotNull()), KEYS, "x"))
-    med = quantiles_from_counts(counts, KEYS, "x", MEDIAN).withColumnRenamed("n", "present")
-    med = med.join(rows, KEYS).withColumn("missing", F.col("rows") - F.col("present"))
+    # Value counts, sizes and medians feed several parameter steps; each is written once.
+    counts = materialize(value_counts(numeric_long(obs).where(F.col("x").isNotNull()), KEYS, "x"))
+    rows = materialize(obs.groupBy("dataset_id").agg(F.count("*").alias("rows")))
+    # A column has no more values than its dataset has rows, also when it is filled.
+    most = rows.agg(F.max("rows")).first()[0] or 0
+    med = quantiles_from_counts(counts, KEYS, "x", MEDIAN, most=most).join(rows, "dataset_id")
+    med = materialize(med.select(*KEYS, "median", (F.col("rows") - F.col("n")).alias("missing")))
     extra = med.where(F.col("missing") > 0).select(*KEYS, F.col("median").alias("x"), F.col("missing").alias("_c"))
     filled = materialize(counts.unionByName(extra).groupBy(*KEYS, "x").agg(F.sum("_c").alias("_c")))
-    fences = quantiles_from_counts(filled, KEYS, "x", FENCES)
+    fences = quantiles_from_counts(filled, KEYS, "x", FENCES, most=most)
     iqr = F.col("q3") - F.col("q1")
-    fences = fences.select(
+    fences = fences.join(med, KEYS).select(
         *KEYS,
+        "median",
         F.col("n").alias("filled_n"),
         F.when(F.col("n") >= 4, F.col("q1") - 1.5 * iqr).alias("lower"),
         F.when(F.col("n") >= 4, F.col("q3") + 1.5 * iqr).alias("upper"),
@@ -322,22 +327,19 @@ def auto_parameters(obs: DataFrame) -> DataFrame:
     clipped = filled.join(fences, KEYS).withColumn(
         "xc", F.when(F.col("lower").isNotNull(), clip(F.col("x"), F.col("lower"), F.col("upper"))).otherwise(F.col("x"))
     )
-    mean = clipped.groupBy(*KEYS).agg(
-        (F.sum(F.col("_c") * F.col("xc")) / F.sum("_c")).alias("mean"), F.sum("_c").alias("cn"),
-        F.min("xc").alias("lo"), F.max("xc").alias("hi"),
-    )
-    var = clipped.join(mean, KEYS).groupBy(*KEYS).agg(
-        F.first("mean").alias("mean"),
-        F.first("cn").alias("cn"),
-        F.first(F.col("lo") < F.col("hi")).alias("varies"),
-        F.sum(F.col("_c") * (F.col("xc") - F.col("mean")) * (F.col("xc") - F.col("mean"))).alias("ss"),
+    away = F.col("xc") - F.col("median")
+    sums = clipped.groupBy(*KEYS).agg(
+        *[F.first(c).alias(c) for c in ("median", "filled_n", "lower", "upper")],
+        (F.sum(F.col("_c") * F.col("xc")) / F.sum("_c")).alias("mean"),
+        (F.min("xc") < F.max("xc")).alias("varies"),
+        F.sum(F.col("_c") * away).alias("s1"),
+        F.sum(F.col("_c") * away * away).alias("s2"),
     )
     # A constant column has deviation exactly 0; the weighted sum may leave rounding noise.
-    sd = F.when((F.col("cn") >= 2) & F.col("varies"), F.sqrt(F.col("ss") / (F.col("cn") - 1)))
-    scale = var.select(*KEYS, "mean", sd.alias("std")).withColumn(
-        "scaled", F.col("std").isNotNull() & (F.col("std") > 0)
-    )
-    return med.select(*KEYS, "median").join(fences, KEYS).join(scale, KEYS)
+    n = F.col("filled_n")
+    sd = F.when((n >= 2) & F.col("varies"), F.sqrt((F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1)))
+    return sums.withColumn("std", sd).select(
+        *KEYS, "median", "filled_n", "lower", "upper", "mean", "std", (F.col("std").isNotNull() & (F.col("std") > 0)).alias("scaled"))
 
 
 def scale_params(obs: DataFrame) -> DataFrame:
